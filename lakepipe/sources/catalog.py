@@ -85,3 +85,35 @@ def set_table_properties(spark: SparkSession, database: str, table: str, props:
 def catalog_table_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a registered table by database and name."""
     return spark.table(qualified(database, table))
+
+
+def table_columns(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]] | None:
+    """The registered (name, type text) columns of a table, or None when absent."""
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return None
+    return [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{table}")]
+
+
+def publish_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    columns: Sequence[tuple[str, str]],
+    fmt: str = "json",
+) -> None:
+    """Point a table at a new, fully written folder.
+
+    When the registered columns are unchanged this is one catalog update
+    (``SET LOCATION``), so readers by name see the old folder or the new
+    one, never a mix.  A changed schema re-registers the table.
+    """
+    ensure_database(spark, database)
+    name = qualified(database, table)
+    if table_columns(spark, database, table) == [(c, t) for c, t in columns]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
+    else:
+        cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in columns)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} LOCATION {sql_string(path)}")
+    spark.catalog.refreshTable(f"{database}.{table}")
