@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 # Options of every declared-schema parse: a quoted "NaN" is a string, not a number.
-_PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 # Type names reported by schema_of_variant for JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -33,7 +33,8 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$")
 
 
-def _parse_schema(schema: StructType) -> StructType:
+def parse_schema(schema: StructType) -> StructType:
+    """The schema handed to ``from_json``: string fields read as VARIANT."""
     fields = []
     for f in schema.fields:
         dtype = VariantType() if isinstance(f.dataType, StringType) else f.dataType
@@ -52,7 +53,11 @@ def parse_declared(value: Column, schema: StructType) -> Column:
     give null for that field only; text that is not one JSON object gives a
     struct of nulls (null only for blank input).
     """
-    parsed = F.from_json(value, _parse_schema(schema), _PARSE_OPTIONS)
+    return typed_record(F.from_json(value, parse_schema(schema), PARSE_OPTIONS), schema)
+
+
+def typed_record(parsed: Column, schema: StructType) -> Column:
+    """The typed record of a ``parse_schema`` struct: only real JSON strings kept."""
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, StringType):
@@ -90,7 +95,7 @@ def variant_kind_fits(v: Column, dtype) -> Column:
 def parse_variants(value: Column, schema: StructType) -> Column:
     """Parse JSON text into a struct holding every declared field as VARIANT."""
     vschema = StructType([StructField(f.name, VariantType(), True) for f in schema.fields])
-    return F.from_json(value, vschema, _PARSE_OPTIONS)
+    return F.from_json(value, vschema, PARSE_OPTIONS)
 
 
 def is_json_object(value: Column) -> Column:

@@ -5,7 +5,7 @@ algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 SoCC 2014): every round is a few grouped aggregates and joins over the edge
 list, the number of rounds is logarithmic in practice, and no node's
 neighbourhood is ever collected into one row.  Each round's edges are
-written to a checkpoint (the session's shared checkpoint folder) so the
+written as Parquet to the session's shared checkpoint folder so the
 lineage stays short and a lost executor only recomputes one round.
 
 Near-duplicate detection links token sets with Jaccard similarity of at
@@ -48,15 +48,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(m.select("u", F.col("m").alias("v")))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    from .. import workspace
+
+    return workspace.materialize(df.sparkSession, df, "components_round")
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node of an edge list ``(u, v)``; component = least node.
 
     Node ids may be any orderable type.  Only the count of changed edges per
     round reaches the driver.
     """
-    current = _canonical(edges).checkpoint()
+    current = _materialize(_canonical(edges))
     for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
+        nxt = _materialize(_canonical(_small_star(_canonical(_large_star(current)))))
         changed = nxt.join(current, ["u", "v"], "left_anti").count() + current.join(nxt, ["u", "v"], "left_anti").count()
         current = nxt
         if changed == 0:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.json import is_blank, parse_declared
+from ..functions.json import PARSE_OPTIONS, is_blank, parse_declared, parse_schema, typed_record
 from ..schemas import SOURCE_SCHEMA, TRUSTED_SCHEMA
 
 
@@ -34,9 +34,13 @@ def typed_json_scan(
     fields.  A line that is not one JSON object gives nulls; a value of the
     wrong JSON type nulls that field only.
     """
-    rec = parse_declared(F.col(value_col), schema)
-    cols = [F.col(c) for c in keep] + [rec[f.name].alias(f.name) for f in schema.fields]
-    return non_blank(lines, value_col).select(*cols)
+    parsed = non_blank(lines, value_col).select(
+        *keep, F.from_json(F.col(value_col), parse_schema(schema), PARSE_OPTIONS).alias("_p")
+    )
+    # The record leaves through a generator: Catalyst does not push filters on
+    # generator output below it, so a filter on a parsed field never makes the
+    # JSON parse run a second time inside the Filter operator.
+    return parsed.select(*keep, F.inline(F.array(typed_record(F.col("_p"), schema))))
 
 
 def source_records(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -59,3 +59,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(spark: SparkSession, df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but through the columnar writer,
+    and survives lost executors because the files live in shared storage.
+    """
+    path = job_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
