@@ -20,6 +20,7 @@ from ..operators.schema_inference import infer_json_columns
 from ..schemas import LANDING_DATABASE, PRODUCTS_TABLE, TRUSTED_DATABASE
 from ..sources import catalog as cat
 from ..sources.tables import read_table
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 log = logging.getLogger(__name__)
 
@@ -130,3 +131,39 @@ def landing_catalog_registration(spark: SparkSession, tables_dir: str) -> DataFr
         F.count(F.when(~is_blank(F.col("value")), 1)).alias("lines"),
     )
     return stats.where(F.col("ingest_date").isin(registered))
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EXCLUDE_FILES_SQL = """
+SELECT file_id, crawl_id, path FROM lake_files
+WHERE NOT (suffix(path, '_SUCCESS') OR suffix(path, 'crc'))
+"""
+
+DISCOVER_PARQUET_TABLE_SQL = """
+WITH f AS (
+  SELECT crawl_id, size_bytes, regexp_extract(path, '^trusted/products/type=([^/]*)/[^/]+$', 1) AS v
+  FROM lake_files
+  WHERE zone = 'trusted' AND NOT (suffix(path, '_SUCCESS') OR suffix(path, 'crc'))
+    AND regexp_matches(path, '^trusted/products/type=([^/]*)/[^/]+$')
+)
+SELECT crawl_id, NULLIF(v, '__HIVE_DEFAULT_PARTITION__') AS type, count(*) AS data_files, sum(size_bytes) AS bytes
+FROM f GROUP BY crawl_id, v
+"""
+
+FILE_INVENTORY_BY_PARTITION_SQL = """
+WITH f AS (
+  SELECT crawl_id, zone, size_bytes,
+         NULLIF(regexp_extract(path, '(^|/)([^/]*=[^/]*)(/|$)', 2), '') AS partition
+  FROM lake_files WHERE NOT (suffix(path, '_SUCCESS') OR suffix(path, 'crc'))
+)
+SELECT crawl_id, zone, partition, count(*) AS files, sum(size_bytes) AS total_bytes,
+       min(size_bytes) AS min_bytes, max(size_bytes) AS max_bytes,
+       count(*) FILTER (WHERE size_bytes < 1000000) AS small_files
+FROM f GROUP BY ALL
+"""
+
+SCHEMA_HISTORY_DIFF_SQL = """
+SELECT database_name, table_name, column_name, data_type, min(crawled_at) AS first_seen,
+       max(crawled_at) AS last_seen, count(DISTINCT crawl_id) AS crawls
+FROM catalog_columns GROUP BY ALL
+"""

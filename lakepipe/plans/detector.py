@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.entities import analytics_entities
 from ..operators import entity_stats
 from ..sources.tables import read_table
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 
 def _detector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +95,47 @@ def sku_entity_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detector_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed detector requests per run and error."""
     return entity_stats.error_report(_detector(spark, tables_dir))
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ENTITIES_SQL = """
+SELECT d.request_id, d.run_id, d.sku, d.responded_at, u.pos - 1 AS position,
+       u.e."Text" AS text, u.e."Type" AS type, u.e."Score" AS score
+FROM detector_output d,
+     LATERAL (SELECT unnest(d.entities) AS e, generate_subscripts(d.entities, 1) AS pos) u
+"""
+
+ENTITY_SCORE_FILTER_SQL = f"""
+SELECT request_id, CAST(position AS INTEGER) AS position, text, type, score
+FROM ({_ENTITIES_SQL}) WHERE score > 0.5
+"""
+
+ENTITY_RESHAPE_SQL = f"""
+SELECT request_id, CAST(position AS INTEGER) AS position, text AS "Entity", type AS "Category"
+FROM ({_ENTITIES_SQL})
+"""
+
+ENTITY_CATEGORY_COUNTS_SQL = f"""
+SELECT run_id, type AS category, count(*) AS mentions, count(DISTINCT request_id) AS requests
+FROM ({_ENTITIES_SQL}) WHERE score > 0.5 GROUP BY run_id, type
+"""
+
+SKU_ENTITY_INDEX_SQL = f"""
+SELECT type AS category, text AS entity, count(*) AS mentions, count(DISTINCT sku) AS skus,
+       min(responded_at) AS first_seen
+FROM ({_ENTITIES_SQL}) WHERE score > 0.5 GROUP BY type, text
+"""
+
+TOP_ENTITIES_BY_TYPE_SQL = f"""
+WITH c AS (SELECT type AS category, text AS entity, count(*) AS mentions
+           FROM ({_ENTITIES_SQL}) WHERE score > 0.5 GROUP BY type, text)
+SELECT category, CAST(rank AS INTEGER) AS rank, entity, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY mentions DESC, entity) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+DETECTOR_ERROR_REPORT_SQL = """
+SELECT run_id, error_code, count(*) AS requests, count(DISTINCT sku) AS skus,
+       CAST(max(octet_length(encode(text))) AS INTEGER) AS max_text_bytes
+FROM detector_output WHERE error_code IS NOT NULL GROUP BY run_id, error_code
+"""

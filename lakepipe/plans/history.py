@@ -15,6 +15,7 @@ from ..operators.joins import join_small
 from ..schemas import TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from ..sources import landing
 from ..sources.tables import read_table
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 log = logging.getLogger(__name__)
 
@@ -134,3 +135,49 @@ def incremental_trusted_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     rows, runs = landed_records(spark, tables_dir)
     root = f"{workspace.job_dir(spark, 'upsert')}/trusted/products_current"
     return apply_runs(spark, rows, runs, root)
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LANDED_SQL = f"""
+SELECT t.*, l.run_id, r.started_at
+FROM ({TYPED_LANDING_RECORDS_SQL}) t
+JOIN landing_lines l USING (line_id)
+JOIN ingest_runs r ON r.run_id = l.run_id
+WHERE t.sku IS NOT NULL
+"""
+
+LATEST_PRODUCT_STATE_SQL = f"""
+SELECT sku, productId, name, source, type, active, lowPriceGuarantee, activeUpdateDate,
+       regularPrice, salePrice, run_id
+FROM ({_LANDED_SQL})
+QUALIFY row_number() OVER (PARTITION BY sku
+    ORDER BY started_at DESC, activeUpdateDate DESC NULLS LAST, line_id DESC) = 1
+"""
+
+_OBSERVATIONS_SQL = f"""
+SELECT * FROM ({_LANDED_SQL})
+QUALIFY row_number() OVER (PARTITION BY sku, run_id
+    ORDER BY activeUpdateDate DESC NULLS LAST, line_id DESC) = 1
+"""
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH o AS (
+  SELECT sku, run_id, regularPrice, salePrice,
+         lag(run_id) OVER w AS prev_run_id,
+         lag(regularPrice) OVER w AS old_regular, lag(salePrice) OVER w AS old_sale
+  FROM ({_OBSERVATIONS_SQL})
+  WINDOW w AS (PARTITION BY sku ORDER BY started_at, run_id)
+)
+SELECT sku, run_id, prev_run_id, old_regular, regularPrice AS new_regular, old_sale, salePrice AS new_sale
+FROM o
+WHERE prev_run_id IS NOT NULL
+  AND (old_regular IS DISTINCT FROM regularPrice OR old_sale IS DISTINCT FROM salePrice)
+"""
+
+SALE_PRICE_REPORT_SQL = f"""
+SELECT type, count(*) AS products,
+       count(*) FILTER (WHERE salePrice < regularPrice) AS on_sale,
+       avg((regularPrice - salePrice) / regularPrice)
+         FILTER (WHERE salePrice < regularPrice AND regularPrice > 0) AS mean_discount
+FROM ({LATEST_PRODUCT_STATE_SQL}) GROUP BY type
+"""

@@ -21,6 +21,7 @@ from ..schemas import PRODUCTS_TABLE, TRUSTED_COLUMNS, TRUSTED_DATABASE, TRUSTED
 from ..sources import catalog as cat
 from ..sources.tables import read_table
 from .etl import build_trusted
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 log = logging.getLogger(__name__)
 
@@ -181,3 +182,9 @@ def sql_template_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                               raise_on_failure=False):
             rows.append((o.list_name, o.seq_no, o.file_name, o.status))
     return spark.createDataFrame(rows, "list_name string, seq_no int, file_name string, status string")
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BESTBUY_VIEW_ROWS_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE source = 'bestbuy'"
+
+ACTIVE_BESTBUY_VIEW_ROWS_SQL = f"SELECT * FROM ({BESTBUY_VIEW_ROWS_SQL}) WHERE active"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import runlog
 from ..sources.tables import read_table
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,3 +31,10 @@ def lake_refresh_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def step_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration statistics of each refresh step across runs."""
     return runlog.step_durations(_events(spark, tables_dir))
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+API_KEY_REDACTION_SQL = """
+SELECT DISTINCT event_id, regexp_replace(message, 'apiKey=[^&\\s]*', 'apiKey=REDACTED', 'g') AS message
+FROM run_log WHERE message IS NOT NULL
+"""

@@ -17,6 +17,7 @@ from ..sources import catalog as cat
 from ..sources.parquet import read_partitioned_parquet, write_partitioned_parquet
 from ..sources.tables import read_table
 from .etl import EtlSpec, build_trusted, run_etl
+from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 # The API's field list (``show=``) of the product feed, in request order.
 FEED_FIELDS = [
@@ -210,3 +211,37 @@ def small_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, path = build_trusted(spark, tables_dir, "compaction")
     compact_partitions(spark, TRUSTED_DATABASE, PRODUCTS_TABLE, path, TRUSTED_SCHEMA, "type")
     return catalog_table_scan_by_name(spark)
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TYPED_JSON_SCAN_SQL = TYPED_LANDING_RECORDS_SQL
+
+EQUALITY_FILTER_DEVICE_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE type = 'Device'"
+
+KEY_TEXT_PROJECTION_SQL = f"SELECT sku, name FROM ({TRUSTED_ROWS_SQL})"
+
+PARTITION_ROW_COUNTS_SQL = f"""
+SELECT type, count(*) AS rows, count(DISTINCT sku) AS skus,
+       min(regularPrice) AS min_price, max(regularPrice) AS max_price
+FROM ({TRUSTED_ROWS_SQL}) GROUP BY type
+"""
+
+SOURCE_VALUE_AUDIT_SQL = f"""
+WITH v AS (SELECT source, lower(trim(source, ' ')) AS normalized, count(*) AS rows
+           FROM ({TRUSTED_ROWS_SQL}) GROUP BY source)
+SELECT source, normalized, rows, count(*) OVER (PARTITION BY normalized) AS variants FROM v
+"""
+
+LANDING_EXACT_DEDUPE_SQL = f"""
+SELECT sku, productId, name, source, type, active, lowPriceGuarantee, activeUpdateDate,
+       regularPrice, salePrice, count(*) AS n
+FROM ({TYPED_LANDING_RECORDS_SQL}) GROUP BY ALL
+"""
+
+EVENTS_PROPS_CONFORM_SQL = """
+SELECT event_id, ts, user_id, event_type, value,
+  CASE WHEN json_type(try_cast(props AS JSON), '$.k') IN ('UBIGINT', 'BIGINT')
+       AND json_type(try_cast(props AS JSON)) = 'OBJECT'
+       THEN CAST(json_extract(try_cast(props AS JSON), '$.k') AS BIGINT) END AS k
+FROM events
+"""
