@@ -90,5 +90,6 @@ def analytics_catalog_registration(spark: SparkSession, tables_dir: str) -> Data
     records = analytics_records(read_table(spark, tables_dir, "detector_output"), keep_request_id=False)
     root = f"{workspace.job_dir(spark, 'analytics_crawl')}/analytics/products"
     _, columns = publish_analytics(spark, records, root)
-    rows = [(i, name, dtype) for i, (name, dtype) in enumerate(columns)]
+    # Ordinals count from 1, as in the lake's registered column lists.
+    rows = [(i, name, dtype) for i, (name, dtype) in enumerate(columns, start=1)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")

@@ -245,3 +245,11 @@ SELECT event_id, ts, user_id, event_type, value,
        THEN CAST(json_extract(try_cast(props AS JSON), '$.k') AS BIGINT) END AS k
 FROM events
 """
+
+SOURCE_PUSHDOWN_SQL = f"""
+SELECT t.* FROM ({TYPED_LANDING_RECORDS_SQL}) t
+JOIN landing_lines l USING (line_id)
+WHERE json_type(try_cast(l.value AS JSON)) = 'OBJECT'
+  AND json_type(try_cast(l.value AS JSON), '$.new') = 'BOOLEAN'
+  AND CAST(json_extract(try_cast(l.value AS JSON), '$.new') AS BOOLEAN)
+"""
