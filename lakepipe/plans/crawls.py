@@ -167,3 +167,32 @@ SELECT database_name, table_name, column_name, data_type, min(crawled_at) AS fir
        max(crawled_at) AS last_seen, count(DISTINCT crawl_id) AS crawls
 FROM catalog_columns GROUP BY ALL
 """
+
+SCHEMA_DRIFT_UPDATE_SQL = """
+WITH c AS (SELECT DISTINCT crawl_id, crawled_at, database_name, table_name, column_name, data_type FROM catalog_columns),
+k AS (SELECT DISTINCT database_name, table_name, crawl_id, crawled_at FROM c),
+p AS (SELECT *, lag(crawl_id) OVER (PARTITION BY database_name, table_name ORDER BY crawled_at, crawl_id) AS prev FROM k),
+cur AS (SELECT p.crawl_id, p.prev, c.database_name, c.table_name, c.column_name, c.data_type
+        FROM p JOIN c USING (crawl_id) WHERE p.prev IS NOT NULL),
+old AS (SELECT p.crawl_id, c.database_name, c.table_name, c.column_name, c.data_type
+        FROM p JOIN c ON c.crawl_id = p.prev WHERE p.prev IS NOT NULL)
+SELECT coalesce(cur.crawl_id, old.crawl_id) AS crawl_id, coalesce(cur.database_name, old.database_name) AS database_name,
+       coalesce(cur.table_name, old.table_name) AS table_name, coalesce(cur.column_name, old.column_name) AS column_name,
+       CASE WHEN old.data_type IS NULL THEN 'added' WHEN cur.data_type IS NULL THEN 'removed' ELSE 'type_changed' END AS change,
+       old.data_type AS old_type, cur.data_type AS new_type
+FROM cur FULL OUTER JOIN old ON cur.crawl_id = old.crawl_id AND cur.column_name = old.column_name
+WHERE cur.data_type IS DISTINCT FROM old.data_type
+"""
+
+DEPRECATE_MISSING_SQL = """
+WITH t AS (SELECT * FROM lake_files WHERE zone = 'trusted'),
+crawls AS (SELECT crawl_id, row_number() OVER (ORDER BY min(listed_at), crawl_id) AS n FROM t GROUP BY crawl_id),
+seen AS (
+  SELECT DISTINCT crawl_id, regexp_extract(path, '^trusted/products/type=([^/]*)/.+$', 1) AS v FROM t
+  WHERE regexp_matches(path, '^trusted/products/type=([^/]*)/.+$') AND NOT (suffix(path, '_SUCCESS') OR suffix(path, 'crc'))
+),
+first AS (SELECT v, min(n) AS f FROM seen JOIN crawls USING (crawl_id) GROUP BY v)
+SELECT c.crawl_id, first.v AS type_value,
+       CASE WHEN EXISTS (SELECT 1 FROM seen s WHERE s.crawl_id = c.crawl_id AND s.v = first.v) THEN 'active' ELSE 'deprecated' END AS status
+FROM crawls c JOIN first ON c.n >= first.f
+"""

@@ -139,3 +139,11 @@ SELECT run_id, error_code, count(*) AS requests, count(DISTINCT sku) AS skus,
        CAST(max(octet_length(encode(text))) AS INTEGER) AS max_text_bytes
 FROM detector_output WHERE error_code IS NOT NULL GROUP BY run_id, error_code
 """
+
+ENTITY_COOCCURRENCE_SQL = f"""
+WITH e AS (SELECT DISTINCT request_id, type, text FROM ({_ENTITIES_SQL}) WHERE score > 0.5)
+SELECT a.type AS type_a, a.text AS entity_a, b.type AS type_b, b.text AS entity_b, count(*) AS requests
+FROM e a JOIN e b ON a.request_id = b.request_id
+ AND (a.type < b.type OR (a.type = b.type AND a.text < b.text))
+GROUP BY ALL HAVING count(*) >= 2
+"""

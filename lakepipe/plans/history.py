@@ -181,3 +181,43 @@ SELECT type, count(*) AS products,
          FILTER (WHERE salePrice < regularPrice AND regularPrice > 0) AS mean_discount
 FROM ({LATEST_PRODUCT_STATE_SQL}) GROUP BY type
 """
+
+TRUSTED_SNAPSHOT_DIFF_SQL = f"""
+WITH landed AS (SELECT DISTINCT l.run_id, r.started_at FROM landing_lines l JOIN ingest_runs r USING (run_id)),
+ranked AS (SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS k FROM landed),
+o AS (SELECT * FROM ({_OBSERVATIONS_SQL}) WHERE run_id = (SELECT run_id FROM ranked WHERE k = 2)),
+n AS (SELECT * FROM ({_OBSERVATIONS_SQL}) WHERE run_id = (SELECT run_id FROM ranked WHERE k = 1)),
+j AS (
+  SELECT coalesce(n.sku, o.sku) AS sku, o.sku IS NOT NULL AS in_old, n.sku IS NOT NULL AS in_new,
+    list_filter([
+      CASE WHEN o.productId IS DISTINCT FROM n.productId THEN 'productId' END,
+      CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+      CASE WHEN o.source IS DISTINCT FROM n.source THEN 'source' END,
+      CASE WHEN o.type IS DISTINCT FROM n.type THEN 'type' END,
+      CASE WHEN o.active IS DISTINCT FROM n.active THEN 'active' END,
+      CASE WHEN o.regularPrice IS DISTINCT FROM n.regularPrice THEN 'regularPrice' END,
+      CASE WHEN o.salePrice IS DISTINCT FROM n.salePrice THEN 'salePrice' END], lambda x: x IS NOT NULL) AS d
+  FROM o FULL OUTER JOIN n ON o.sku = n.sku
+)
+SELECT sku,
+  CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS status,
+  CASE WHEN in_old AND in_new THEN d ELSE []::VARCHAR[] END AS changed_fields
+FROM j WHERE NOT in_old OR NOT in_new OR len(d) > 0
+"""
+
+PRODUCT_HISTORY_VERSIONS_SQL = f"""
+WITH o AS (SELECT * FROM ({_OBSERVATIONS_SQL})),
+m AS (
+  SELECT *, CASE WHEN lag(run_id) OVER w IS NULL
+      OR productId IS DISTINCT FROM lag(productId) OVER w OR name IS DISTINCT FROM lag(name) OVER w
+      OR source IS DISTINCT FROM lag(source) OVER w OR type IS DISTINCT FROM lag(type) OVER w
+      OR active IS DISTINCT FROM lag(active) OVER w OR regularPrice IS DISTINCT FROM lag(regularPrice) OVER w
+      OR salePrice IS DISTINCT FROM lag(salePrice) OVER w THEN 1 ELSE 0 END AS new_version
+  FROM o WINDOW w AS (PARTITION BY sku ORDER BY started_at, run_id)
+),
+v AS (SELECT *, sum(new_version) OVER (PARTITION BY sku ORDER BY started_at, run_id) AS version FROM m)
+SELECT sku, CAST(version AS INTEGER) AS version, started_at AS valid_from,
+       lead(started_at) OVER (PARTITION BY sku ORDER BY version) AS valid_to,
+       productId, name, source, type, active, regularPrice, salePrice
+FROM v WHERE new_version = 1
+"""

@@ -18,6 +18,10 @@ def duckdb_frame(tables_dir: str, sql: str, tables: list[str]) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -32,7 +36,7 @@ def _norm(v):
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, dict, tuple)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(v if isinstance(v, (list, dict, tuple)) or getattr(v, 'ndim', 0) > 0 else (None if pd.isna(v) else v)) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
