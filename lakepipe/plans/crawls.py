@@ -196,3 +196,10 @@ SELECT c.crawl_id, first.v AS type_value,
        CASE WHEN EXISTS (SELECT 1 FROM seen s WHERE s.crawl_id = c.crawl_id AND s.v = first.v) THEN 'active' ELSE 'deprecated' END AS status
 FROM crawls c JOIN first ON c.n >= first.f
 """
+
+LANDING_PARTITIONS_SQL = """
+SELECT NULLIF(regexp_extract(file_path, '(^|/)ingest_date=([^/]*)/', 2), '') AS ingest_date,
+       count(DISTINCT file_path) AS files,
+       count(*) FILTER (WHERE NOT regexp_matches(value, '^\\s*$')) AS lines
+FROM landing_lines GROUP BY 1
+"""

@@ -221,3 +221,14 @@ SELECT sku, CAST(version AS INTEGER) AS version, started_at AS valid_from,
        productId, name, source, type, active, regularPrice, salePrice
 FROM v WHERE new_version = 1
 """
+
+PRODUCT_ENTITY_JOIN_SQL = f"""
+WITH cur AS ({LATEST_PRODUCT_STATE_SQL}),
+req AS (
+  SELECT sku, count(*) AS requests,
+         sum(coalesce(len(list_filter(entities, lambda e: e."Score" > 0.5)), 0)) AS entities
+  FROM detector_output WHERE sku IS NOT NULL GROUP BY sku
+)
+SELECT cur.sku, cur.name, coalesce(req.requests, 0) AS requests, CAST(coalesce(req.entities, 0) AS BIGINT) AS entities
+FROM cur LEFT JOIN req ON req.sku = CAST(cur.sku AS VARCHAR)
+"""

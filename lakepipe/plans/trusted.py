@@ -253,3 +253,11 @@ WHERE json_type(try_cast(l.value AS JSON)) = 'OBJECT'
   AND json_type(try_cast(l.value AS JSON), '$.new') = 'BOOLEAN'
   AND CAST(json_extract(try_cast(l.value AS JSON), '$.new') AS BOOLEAN)
 """
+
+PARTITION_ROWS_SQL = f"SELECT type, count(*) AS rows FROM ({TRUSTED_ROWS_SQL}) GROUP BY type"
+
+LINEITEM_ROWS_SQL = """
+SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax,
+       NULLIF(l_returnflag, '') AS l_returnflag, l_linestatus, l_shipdate
+FROM lineitem
+"""
