@@ -251,3 +251,106 @@ def test_enrichment_job_keeps_every_row(spark, tables):
     assert out.count() == n_lines
     assert out.where("entities IS NULL").count() == 0
     assert math.isfinite(out.selectExpr("sum(size(entities))").first()[0])
+
+
+def _parsed_lines(tables):
+    """(line_id, run_id, record dict) for non-blank lines, non-objects as {}."""
+    out = []
+    for r in _pq(tables, "landing_lines").itertuples():
+        if not _blank(r.value):
+            out.append((r.line_id, r.run_id, _obj(r.value) or {}))
+    return out
+
+
+def test_product_link_components(spark, tables):
+    by_pid = defaultdict(set)
+    for _, _, rec in _parsed_lines(tables):
+        sku, pid = _int(rec.get("sku")), _int(rec.get("productId"))
+        if sku is not None and pid is not None:
+            by_pid[pid].add(sku)
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for skus in by_pid.values():
+        first = min(skus)
+        for s in skus:
+            a, b = find(first), find(s)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(set)
+    for s in parent:
+        members[find(s)].add(s)
+    expected = {s: (min(m), len(m)) for m in members.values() if len(m) > 1 for s in m}
+    got = {r["sku"]: (r["family_id"], r["family_size"]) for r in quality.product_link_components(spark, tables).collect()}
+    assert got == expected
+
+
+def test_incremental_upsert_sequential(spark, tables):
+    from lakepipe.plans import history as hist
+
+    started = {r.run_id: r.started_at for r in _pq(tables, "ingest_runs").itertuples()}
+    fields = ["sku", "productId", "name", "source", "type", "active", "lowPriceGuarantee", "activeUpdateDate",
+              "regularPrice", "salePrice"]
+    kinds = {"sku": "int", "productId": "int", "active": "bool", "lowPriceGuarantee": "bool",
+             "regularPrice": "num", "salePrice": "num"}
+
+    def typed(rec, f):
+        v = rec.get(f)
+        k = kinds.get(f, "str")
+        if k == "int":
+            return _int(v)
+        if k == "bool":
+            return v if isinstance(v, bool) else None
+        if k == "num":
+            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        return v if isinstance(v, str) else None
+
+    per_run = defaultdict(dict)
+    for line_id, run_id, rec in _parsed_lines(tables):
+        row = {f: typed(rec, f) for f in fields}
+        if row["sku"] is None:
+            continue
+        key = ((row["activeUpdateDate"] is not None, row["activeUpdateDate"] or ""), line_id)
+        cur = per_run[run_id].get(row["sku"])
+        if cur is None or key > cur[0]:
+            per_run[run_id][row["sku"]] = (key, row)
+    table = {}
+    for run_id in sorted(per_run, key=lambda r: (started[r], r)):
+        for sku, (_, row) in per_run[run_id].items():
+            old = table.get(sku)
+            if old is not None and old[0]["activeUpdateDate"] is not None and (
+                row["activeUpdateDate"] is None or old[0]["activeUpdateDate"] > row["activeUpdateDate"]
+            ):
+                continue
+            table[sku] = (row, run_id)
+    got = {r["sku"]: r for r in hist.incremental_trusted_upsert(spark, tables).collect()}
+    assert set(got) == set(table)
+    for sku, (row, run_id) in table.items():
+        g = got[sku]
+        assert g["run_id"] == run_id and all(g[f] == row[f] for f in fields), sku
+
+
+def test_enrichment_entities_follow_rule_then_text_order(spark, tables):
+    rules = _pq(tables, "entity_rules")
+    rules = rules[(rules.enabled) & (rules.lang.isna() | (rules.lang == "en"))].sort_values("rule_id")
+    expected = Counter()
+    for _, _, rec in _parsed_lines(tables):
+        name = rec.get("name") if isinstance(rec.get("name"), str) else None
+        sku = _int(rec.get("sku"))
+        ents = []
+        if name:
+            for r in rules.itertuples():
+                if r.score > 0.5:
+                    ents += [(m.group(0), r.category) for m in re.finditer(r.pattern, name)]
+        expected[(None if sku is None else str(sku), name, tuple(ents))] += 1
+    got = Counter(
+        (r["sku"], r["name"], tuple((e["Entity"], e["Category"]) for e in r["entities"]))
+        for r in enrichment.enrichment_job(spark, tables).collect()
+    )
+    assert got == expected
