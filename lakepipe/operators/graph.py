@@ -9,16 +9,21 @@ written as Parquet to the session's shared checkpoint folder so the
 lineage stays short and a lost executor only recomputes one round.
 
 Near-duplicate detection links token sets with Jaccard similarity of at
-least t using prefix filtering (Chaudhuri et al. 2006; Vernica et al.,
-SIGMOD 2010): tokens are ordered by ascending global frequency, and two
-sets can reach t only if they share a token among the first
-``|x| - ceil(t |x|) + 1`` of either.  Candidates come from an equi-join on
-prefix tokens, are cut by the length bound and then verified exactly, so
-the result equals the all-pairs definition.
+least t exactly.  Two different sets that differ in d tokens must share at
+least t d / (1 - t) of them, so at t = 0.9 sets under 18 tokens can only
+link when one is the other plus one token: those pairs come from an
+equi-join on one-token deletions, whose keys are whole token sets and never
+form hot groups.  Only sets of 18 or more tokens go through prefix
+filtering (Chaudhuri et al. 2006; Vernica et al., SIGMOD 2010): tokens are
+ordered by ascending global frequency, and two sets can reach t only if
+they share a token among the first ``|x| - ceil(t |x|) + 1`` of either.
+Every candidate is verified exactly, so the result equals the all-pairs
+definition.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -75,11 +80,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     return labels.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(u, v)``, u < v, of ids whose token sets have Jaccard >= ``threshold``.
+def _min_overlap(threshold: float, d: int) -> int:
+    """Least shared tokens of two sets with Jaccard >= t that differ in ``d`` tokens.
 
-    ``sets`` has ``id`` and ``tokens`` (an array of distinct tokens).  Exact.
+    i / (i + d) >= t  <=>  i >= t d / (1 - t).
     """
+    return math.ceil(threshold * d / (1.0 - threshold) - 1e-9)
+
+
+def _prefix_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs sharing a token in their rare-first prefixes (exact prefix filter)."""
     ranks = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     toks = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     toks = toks.join(ranks, "token")
@@ -91,12 +101,71 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     ).select("id", "n", F.col("p.token").alias("token"))
     a = prefixed.alias("a")
     b = prefixed.alias("b")
-    cand = a.join(b, F.col("a.token") == F.col("b.token")).where(
+    return a.join(b, F.col("a.token") == F.col("b.token")).where(
         (F.col("a.id") < F.col("b.id"))
         & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(1e-9))
         & (F.col("a.n") >= F.col("b.n") * F.lit(threshold) - F.lit(1e-9))
     ).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct()
-    tok = sets.select("id", "tokens")
+
+
+def _deletion_links(sets: DataFrame, smallest: int, largest: int) -> DataFrame:
+    """Pairs where the larger set is the smaller plus one token, larger size in [smallest, largest].
+
+    Each set of that size emits its one-token deletions as keys; a set whose
+    own key equals one of them is its neighbour.  Keys are whole token sets,
+    so join groups hold only sets that are equal after one deletion.
+    """
+    sep = "\u0001"
+    keyed = sets.select("id", "tokens", F.size("tokens").alias("n"))
+    big = keyed.where(F.col("n").between(smallest, largest)).select(
+        F.col("id").alias("big_id"),
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.col("n")),
+                lambda i: F.array_join(F.concat(F.slice("tokens", 1, i - 1), F.slice("tokens", i + 1, F.col("n"))), sep),
+            )
+        ).alias("key"),
+    )
+    small = keyed.where(F.col("n").between(smallest - 1, largest - 1)).select(
+        F.col("id").alias("small_id"), F.array_join("tokens", sep).alias("key")
+    )
+    pairs = big.join(small, "key")
+    return pairs.select(F.least("big_id", "small_id").alias("u"), F.greatest("big_id", "small_id").alias("v"))
+
+
+def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``(u, v)``, u < v, between ids whose token sets have Jaccard >= ``threshold``.
+
+    ``sets`` has ``id`` and ``tokens`` (an array of distinct tokens).  Every
+    edge is a similar pair, and the edges connect exactly the components of
+    the full similarity graph; ids with equal sets are joined by a star
+    through their least id instead of all their pairs.
+    Two different sets at threshold t that differ in d tokens share at least
+    ``t d / (1 - t)`` tokens, so:
+
+    * equal sets are linked through their sorted token key (a star per key);
+    * sets differing in one token, the larger holding fewer than
+      ``min_overlap(2)`` tokens, are found by an equi-join on one-token
+      deletions (no hot groups: keys are whole token sets);
+    * every other pair has both sets at least ``min_overlap(2)`` long and is
+      found by prefix filtering among those long sets only.
+    """
+    if threshold >= 1.0:
+        raise ValueError("threshold must be below 1; equal sets are linked by their key")
+    sorted_sets = sets.select("id", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
+    key = F.array_join("tokens", "\u0001")
+    by_key = sorted_sets.groupBy(key.alias("_k")).agg(F.min("id").alias("_rep"), F.collect_set("id").alias("_ids"))
+    equal = by_key.select("_rep", F.explode("_ids").alias("id")).where(F.col("id") != F.col("_rep")).select(
+        F.least("_rep", "id").alias("u"), F.greatest("_rep", "id").alias("v")
+    )
+    reps = by_key.select(F.col("_rep").alias("id")).join(sorted_sets, "id")
+    one, two = _min_overlap(threshold, 1), _min_overlap(threshold, 2)
+    near = _deletion_links(reps, max(one + 1, 1), two - 1) if two - 1 >= max(one + 1, 1) else None
+    long_sets = reps.where(F.size("tokens") >= max(two, 1))
+    cand = _prefix_links(long_sets, threshold)
+    if near is not None:
+        cand = cand.unionByName(near).distinct()
+    tok = reps.select("id", "tokens")
     withsets = cand.join(tok.withColumnRenamed("id", "u").withColumnRenamed("tokens", "tu"), "u").join(
         tok.withColumnRenamed("id", "v").withColumnRenamed("tokens", "tv"), "v"
     )
@@ -105,4 +174,4 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     # Exact rational comparison: inter / union >= num / den.
     ratio = Fraction(str(threshold)).limit_denominator(1_000_000)
     keep = inter * F.lit(ratio.denominator) >= union * F.lit(ratio.numerator)
-    return withsets.where(keep).select("u", "v")
+    return withsets.where(keep).select("u", "v").unionByName(equal)

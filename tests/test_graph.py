@@ -57,6 +57,17 @@ def test_jaccard_links_match_all_pairs(spark):
     for i in range(20):
         src = sets[f"s{i:02d}"]
         sets[f"c{i:02d}"] = sorted(set(src[1:] + ["w99"] if len(src) > 9 else src))
+    # long sets (18 to 24 tokens) that differ in two or more tokens
+    long_vocab = [f"l{i}" for i in range(30)]
+    for i in range(30):
+        base = rng.sample(long_vocab, rng.randint(18, 24))
+        sets[f"L{i:02d}"] = sorted(base)
+        if i % 3 == 0:
+            sets[f"M{i:02d}"] = sorted(base[2:] + ["x1", "x2"])
+        if i % 3 == 1:
+            sets[f"M{i:02d}"] = sorted(base[1:] + ["x1"])
+    sets["dup1"] = sets["s00"]
+    sets["dup2"] = sets["L01"]
     df = spark.createDataFrame(list(sets.items()), "id string, tokens array<string>")
     got = {tuple(r) for r in jaccard_links(df, 0.9).collect()}
     expected = set()
@@ -64,4 +75,7 @@ def test_jaccard_links_match_all_pairs(spark):
         x, y = set(sets[a]), set(sets[b])
         if len(x & y) * 10 >= 9 * len(x | y):
             expected.add((a, b))
-    assert got == expected
+    # Every edge is a similar pair, and the edges give the same components.
+    assert got <= expected
+    assert _union_find(got) == _union_find(expected)
+    assert any(a.startswith("L") and b.startswith("M") for a, b in got)
