@@ -153,11 +153,11 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     if threshold >= 1.0:
         raise ValueError("threshold must be below 1; equal sets are linked by their key")
     sorted_sets = sets.select("id", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
-    key = F.array_join("tokens", "\u0001")
-    by_key = sorted_sets.groupBy(key.alias("_k")).agg(F.min("id").alias("_rep"), F.collect_set("id").alias("_ids"))
-    equal = by_key.select("_rep", F.explode("_ids").alias("id")).where(F.col("id") != F.col("_rep")).select(
-        F.least("_rep", "id").alias("u"), F.greatest("_rep", "id").alias("v")
-    )
+    keyed = sorted_sets.withColumn("_k", F.array_join("tokens", "\u0001"))
+    by_key = keyed.groupBy("_k").agg(F.min("id").alias("_rep"))
+    # Members meet their representative by an equi-join; no group is collected into a row.
+    members = keyed.select("_k", "id").join(by_key, "_k")
+    equal = members.where(F.col("id") != F.col("_rep")).select(F.col("_rep").alias("u"), F.col("id").alias("v"))
     reps = by_key.select(F.col("_rep").alias("id")).join(sorted_sets, "id")
     one, two = _min_overlap(threshold, 1), _min_overlap(threshold, 2)
     near = _deletion_links(reps, max(one + 1, 1), two - 1) if two - 1 >= max(one + 1, 1) else None
