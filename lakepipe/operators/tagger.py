@@ -98,6 +98,9 @@ def tag_text(model, text: str | None) -> list[dict]:
 
 def tag_frame(rows: DataFrame, text_col: str, model_path: str, out_col: str = "entities") -> DataFrame:
     """``rows`` with the tagger's entities of ``text_col`` (model loaded once per worker)."""
+    from .. import workspace
+
+    workspace.ship_package(rows.sparkSession)
     out_schema = StructType(rows.schema.fields + [StructField(out_col, ArrayType(TAG))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

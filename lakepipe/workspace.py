@@ -70,3 +70,28 @@ def materialize(spark: SparkSession, df, name: str = "stage"):
     path = job_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lakepipe`` importable in the executors' Python workers.
+
+    Python code that runs in tasks (``mapInPandas``) imports the package by
+    name.  Where it is not installed on the executors, a zip of it is added
+    with ``addPyFile``, once per session.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_lakepipe_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    shared = local_path(shared_root(spark))
+    if shared is not None:
+        staging = f"{shared}/lakepipe/code-{uuid.uuid4().hex[:12]}"
+        os.makedirs(staging, exist_ok=True)
+    else:
+        # addPyFile needs a local archive; Spark copies it to every executor.
+        staging = tempfile.mkdtemp(prefix="lakepipe-code-")
+    archive = shutil.make_archive(f"{staging}/lakepipe", "zip", os.path.dirname(package_dir), "lakepipe")
+    sc.addPyFile(archive)
+    sc._lakepipe_shipped = True
