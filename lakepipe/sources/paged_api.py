@@ -119,6 +119,9 @@ class PagedApiDataSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make ``format("paged_api")`` available in this session."""
+    from .. import workspace
+
+    workspace.ship_package(spark)
     spark.dataSource.register(PagedApiDataSource)
 
 
