@@ -68,9 +68,32 @@ def file_inventory_by_partition(spark: SparkSession, tables_dir: str) -> DataFra
     return crawl.inventory(_files(spark, tables_dir))
 
 
+def latest_columns(columns: DataFrame) -> dict[tuple[str, str], list[tuple[str, str]]]:
+    """The data columns of each table's latest crawl, in ordinal order (metadata)."""
+    cols = columns.where(~F.col("is_partition")).dropDuplicates(["crawl_id", "column_name"])
+    last = cols.groupBy("database_name", "table_name").agg(F.max(F.struct("crawled_at", "crawl_id")).alias("c"))
+    rows = cols.join(last, ["database_name", "table_name"]).where(F.col("crawl_id") == F.col("c.crawl_id")).select(
+        "database_name", "table_name", "ordinal", "column_name", "data_type"
+    ).collect()
+    out: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for r in sorted(rows, key=lambda r: (r["database_name"], r["table_name"], r["ordinal"])):
+        out.setdefault((r["database_name"], r["table_name"]), []).append((r["column_name"], r["data_type"]))
+    return out
+
+
 def schema_drift_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns added, removed or retyped between consecutive crawls of each table."""
-    return crawl.column_drift(read_table(spark, tables_dir, "catalog_columns"))
+    """Columns added, removed or retyped between consecutive crawls of each table.
+
+    Tables of the report that are registered in this session's catalog are
+    brought to their latest crawl's columns, and their reporting views are
+    recreated.
+    """
+    columns = read_table(spark, tables_dir, "catalog_columns")
+    for (database, table), cols in latest_columns(columns).items():
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            outcome = cat.apply_schema_drift(spark, database, table, cols)
+            log.info("%s.%s: %s", database, table, outcome)
+    return crawl.column_drift(columns)
 
 
 def schema_history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,71 @@ def publish_table(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} LOCATION {sql_string(path)}")
     spark.catalog.refreshTable(f"{database}.{table}")
+
+
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The storage location of a registered table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1]
+    raise ValueError(f"{database}.{table} has no location")
+
+
+def _provider(spark: SparkSession, database: str, table: str) -> str:
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect():
+        if r[0] == "Provider":
+            return r[1]
+    return "parquet"
+
+
+def _partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
+
+
+def apply_schema_drift(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    columns: Sequence[tuple[str, str]],
+    views: Sequence[tuple[str, str]] = (),
+) -> str:
+    """Bring a registered table's data columns to ``columns`` (name, type text).
+
+    Added columns are appended in place (``ALTER TABLE ADD COLUMNS``); a type
+    change or a removed column re-registers the table over the same location
+    with the same partitioning.  The ``views`` given as (name, SELECT text)
+    are then recreated, since a ``SELECT *`` view keeps the columns it had.
+    Returns 'unchanged', 'added' or 're-registered'.
+    """
+    name = qualified(database, table)
+    parts = _partition_columns(spark, database, table)
+    current = [(c, t) for c, t in table_columns(spark, database, table) if c not in parts]
+    have = dict(current)
+    wanted = [(c, t) for c, t in columns if c not in parts]
+    added = [(c, t) for c, t in wanted if c not in have]
+    changed = [c for c, t in wanted if c in have and have[c] != t]
+    removed = [c for c in have if c not in dict(wanted)]
+    if not added and not changed and not removed:
+        outcome = "unchanged"
+    elif not changed and not removed:
+        cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+        outcome = "added"
+    else:
+        location, fmt = table_location(spark, database, table), _provider(spark, database, table)
+        part_types = {c: t for c, t in table_columns(spark, database, table) if c in parts}
+        body = ", ".join(f"{quote_ident(c)} {t}" for c, t in wanted + [(p, part_types[p]) for p in parts])
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        ddl = f"CREATE TABLE {name} ({body}) USING {fmt}"
+        if parts:
+            ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
+        spark.sql(ddl + f" LOCATION {sql_string(location)}")
+        if parts:
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        outcome = "re-registered"
+    if outcome != "unchanged":
+        for view, select in views:
+            spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {select}")
+    spark.catalog.refreshTable(f"{database}.{table}")
+    return outcome
