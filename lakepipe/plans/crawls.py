@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import workspace
 from ..functions.json import is_blank
@@ -20,7 +19,6 @@ from ..operators.schema_inference import infer_json_columns
 from ..schemas import LANDING_DATABASE, PRODUCTS_TABLE, TRUSTED_DATABASE
 from ..sources import catalog as cat
 from ..sources.tables import read_table
-from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 log = logging.getLogger(__name__)
 
@@ -123,9 +121,6 @@ def register_landing(spark: SparkSession, lines: DataFrame, landing_path: str) -
     dated = lines.select(_ingest_date(F.col("file_path")).alias("ingest_date"), "value")
     dated.write.mode("overwrite").partitionBy("ingest_date").text(landing_path)
     columns = infer_json_columns(lines.select("value"))
-    schema = StructType(
-        [StructField(n, StringType()) for n, _ in columns] + [StructField("ingest_date", StringType())]
-    )
     cat.ensure_database(spark, LANDING_DATABASE)
     name = cat.qualified(LANDING_DATABASE, PRODUCTS_TABLE)
     body = ", ".join(f"{cat.quote_ident(n)} {t}" for n, t in columns)
@@ -135,7 +130,6 @@ def register_landing(spark: SparkSession, lines: DataFrame, landing_path: str) -
         f"PARTITIONED BY (`ingest_date`) LOCATION {cat.sql_string(landing_path)}"
     )
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-    del schema
     return columns
 
 

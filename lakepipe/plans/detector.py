@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.entities import analytics_entities
 from ..operators import entity_stats
 from ..sources.tables import read_table
-from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 
 def _detector(spark: SparkSession, tables_dir: str) -> DataFrame:

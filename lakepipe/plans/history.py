@@ -15,7 +15,7 @@ from ..operators.joins import join_small
 from ..schemas import TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from ..sources import landing
 from ..sources.tables import read_table
-from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
+from .sql import TYPED_LANDING_RECORDS_SQL
 
 log = logging.getLogger(__name__)
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import workspace
-from ..schemas import PRODUCTS_TABLE, TRUSTED_COLUMNS, TRUSTED_DATABASE, TRUSTED_SCHEMA
+from ..schemas import PRODUCTS_TABLE, TRUSTED_COLUMNS, TRUSTED_DATABASE
 from ..sources import catalog as cat
 from ..sources.tables import read_table
 from .etl import build_trusted
-from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
+from .sql import TRUSTED_ROWS_SQL
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import runlog
 from ..sources.tables import read_table
-from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from .. import workspace
 from ..functions.json import parse_declared, record_to_json
 from ..operators import profiles, transforms
-from ..schemas import PRODUCTS_TABLE, SOURCE_SCHEMA, TRUSTED_COLUMNS, TRUSTED_DATABASE, TRUSTED_SCHEMA
+from ..schemas import PRODUCTS_TABLE, TRUSTED_COLUMNS, TRUSTED_DATABASE, TRUSTED_SCHEMA
 from ..sources import landing
 from ..sources import catalog as cat
 from ..sources.parquet import read_partitioned_parquet, write_partitioned_parquet
 from ..sources.tables import read_table
-from .etl import EtlSpec, build_trusted, run_etl
+from .etl import EtlSpec, build_trusted
 from .sql import TRUSTED_ROWS_SQL, TYPED_LANDING_RECORDS_SQL
 
 # The API's field list (``show=``) of the product feed, in request order.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.json import PARSE_OPTIONS, is_blank, parse_declared, parse_schema, typed_record
+from ..functions.json import PARSE_OPTIONS, is_blank, parse_schema, typed_record
 from ..schemas import SOURCE_SCHEMA, TRUSTED_SCHEMA
 
 
