@@ -112,7 +112,37 @@ def as_detector_entities(found: Column) -> Column:
     )
 
 
-def enrich(rows: DataFrame, rules: list[EntityRule], text_col: str, out_col: str = "entities") -> DataFrame:
-    """Attach confident, reshaped rule entities of ``text_col`` to every row."""
-    found = as_detector_entities(detect_entities(F.col(text_col), rules))
-    return rows.withColumn(out_col, reshape(confident(found)))
+_TEXT_TYPE = "array<struct<Text:string,Type:string,Score:double>>"
+
+
+def detect_texts(text: Column, rules: list[EntityRule]) -> Column:
+    """Matched texts of all rules as ``array<struct<Text, Type, Score>>``, no offsets.
+
+    Same order as ``detect_entities`` (rule order, then text order) with one
+    regex scan per rule instead of two.
+    """
+    def tagged(rule: EntityRule) -> Column:
+        category, score = F.lit(rule.category), F.lit(rule.score).cast("double")
+        return F.transform(
+            F.regexp_extract_all(text, F.lit(_java_pattern(rule.pattern)), 0),
+            lambda m: F.struct(m.alias("Text"), category.alias("Type"), score.alias("Score")),
+        )
+
+    parts = [tagged(rule) for rule in rules]
+    if not parts:
+        return F.array().cast(_TEXT_TYPE)
+    found = F.concat(*parts) if len(parts) > 1 else parts[0]
+    return F.when(F.length(text) > 0, found).otherwise(F.array().cast(_TEXT_TYPE))
+
+
+def enrich(
+    rows: DataFrame, rules: list[EntityRule], text_col: str, out_col: str = "entities", threshold: float = 0.5
+) -> DataFrame:
+    """Attach confident, reshaped rule entities of ``text_col`` to every row.
+
+    Every match of a rule carries the rule's score, so rules scoring at or
+    below the threshold are not run at all.
+    """
+    kept = [r for r in rules if r.score > threshold]
+    found = detect_texts(F.col(text_col), kept)
+    return rows.withColumn(out_col, reshape(confident(found, threshold)))
