@@ -16,7 +16,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a SparkContext (remote clients) keep the scan as it is.
+            return df
+        if splits < target:
             df = df.repartition(target)
     return df

@@ -81,8 +81,12 @@ def ship_package(spark: SparkSession) -> None:
     """
     import shutil
 
-    sc = spark.sparkContext
-    if getattr(sc, "_lakepipe_shipped", False):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    holder = sc if sc is not None else spark
+    if getattr(holder, "_lakepipe_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     shared = local_path(shared_root(spark))
@@ -93,5 +97,8 @@ def ship_package(spark: SparkSession) -> None:
         # addPyFile needs a local archive; Spark copies it to every executor.
         staging = tempfile.mkdtemp(prefix="lakepipe-code-")
     archive = shutil.make_archive(f"{staging}/lakepipe", "zip", os.path.dirname(package_dir), "lakepipe")
-    sc.addPyFile(archive)
-    sc._lakepipe_shipped = True
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    holder._lakepipe_shipped = True
