@@ -51,9 +51,19 @@ def train_lexicon(detector: DataFrame, min_support: int = 1) -> DataFrame:
     )
 
 
+# Largest lexicon loaded into every worker; a larger one needs a higher min_support.
+MAX_LEXICON_ENTRIES = 5_000_000
+
 _MODELS: dict[str, object] = {}
 
 
+def lexicon_size(path: str) -> int:
+    """Entries of a written lexicon, from the Parquet footers (no data is read)."""
+    import pyarrow.dataset as ds
+
+    return sum(f.metadata.num_rows for f in ds.dataset(path, format="parquet").get_fragments())
+
+
 def _load(path: str):
     """The automaton of the lexicon at ``path``, built once per worker process."""
     model = _MODELS.get(path)
@@ -100,6 +110,11 @@ def tag_frame(rows: DataFrame, text_col: str, model_path: str, out_col: str = "e
     """``rows`` with the tagger's entities of ``text_col`` (model loaded once per worker)."""
     from .. import workspace
 
+    entries = lexicon_size(model_path)
+    if entries > MAX_LEXICON_ENTRIES:
+        raise ValueError(
+            f"lexicon at {model_path} has {entries} entries (limit {MAX_LEXICON_ENTRIES}); train with a higher min_support"
+        )
     workspace.ship_package(rows.sparkSession)
     out_schema = StructType(rows.schema.fields + [StructField(out_col, ArrayType(TAG))])
 

@@ -38,3 +38,18 @@ def test_held_out_accuracy(spark, data_root, scratch):
     m = models.evaluate(spark, heldout, path).first()
     # Single-word brands, colours and sizes recur, so most held-out entities are known words.
     assert m["truth"] > 0 and m["precision"] > 0.5 and m["recall"] > 0.3
+
+
+def test_lexicon_size_is_checked(spark, scratch, monkeypatch):
+    lex = spark.createDataFrame([("a", "T", 1, 1.0), ("b", "T", 1, 1.0)], "entity string, category string, support long, score double")
+    path = f"{scratch}/lex"
+    lex.write.parquet(path)
+    assert tagger.lexicon_size(path) == 2
+    monkeypatch.setattr(tagger, "MAX_LEXICON_ENTRIES", 1)
+    rows = spark.createDataFrame([("a b",)], "name string")
+    try:
+        tagger.tag_frame(rows, "name", path)
+    except ValueError as exc:
+        assert "min_support" in str(exc)
+    else:
+        raise AssertionError("an oversized lexicon was accepted")
