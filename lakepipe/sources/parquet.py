@@ -13,15 +13,21 @@ def write_partitioned_parquet(
     path: str,
     partition_cols: Sequence[str] = ("type",),
     compression: str = "gzip",
+    rebalance: bool = False,
 ) -> None:
     """Replace the whole table at ``path`` with ``df``, one folder per partition value.
 
     This is a static overwrite: partition values missing from ``df`` lose
     their folder.  It is not atomic; jobs that need readers to see the old or
     the new table write a new version folder and switch the catalog to it.
-    No shuffle is added: every task writes one file per partition value it
-    holds, so a hot partition value never lands on a single task.
+    By default no shuffle is added: every task writes one file per partition
+    value it holds, so a hot partition value never lands on a single task,
+    at the price of many files (``small_file_compaction`` merges them).  With
+    ``rebalance`` the rows are shuffled by the partition columns first and
+    adaptive execution splits large values into advisory-sized files.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -79,3 +79,11 @@ def test_stringify_keeps_nulls(spark):
     rows = trusted_rows(_lines(spark, ['{"sku": 7, "active": false, "regularPrice": 1.25}']))
     r = stringify_columns(rows).first()
     assert (r["sku"], r["active"], r["regularPrice"], r["name"]) == ("7", "false", "1.25", None)
+
+
+def test_rebalanced_write_keeps_rows(spark, scratch):
+    values = [json.dumps({"sku": i, "type": "Device" if i % 5 else "Music"}) for i in range(50)]
+    rows = typed_json_scan(_lines(spark, values), keep=())
+    write_partitioned_parquet(rows, f"{scratch}/t", ("type",), rebalance=True)
+    back = read_partitioned_parquet(spark, f"{scratch}/t", TRUSTED_SCHEMA)
+    assert sorted(r["sku"] for r in back.collect()) == list(range(50))
