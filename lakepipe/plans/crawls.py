@@ -55,10 +55,21 @@ def record_deprecations(spark: SparkSession, database: str, table: str, statuses
 
 
 def deprecate_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each trusted listing, every partition seen so far as active or deprecated."""
+    """For each trusted listing, every partition seen so far as active or deprecated.
+
+    The statuses are kept as a catalog table next to the products table
+    (``products_partition_status``), and the latest listing's deprecated
+    values are set as a property of the products table when it is
+    registered.  No data or registration is removed.
+    """
     statuses = crawl.partition_status(_files(spark, tables_dir), "trusted", "trusted/products", "type")
-    record_deprecations(spark, TRUSTED_DATABASE, PRODUCTS_TABLE, statuses)
-    return statuses
+    path = f"{workspace.job_dir(spark, 'partition_status')}/trusted/products_partition_status"
+    statuses.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    cat.publish_table(spark, TRUSTED_DATABASE, f"{PRODUCTS_TABLE}_partition_status", path,
+                      [(f.name, f.dataType.simpleString()) for f in stored.schema.fields], fmt="parquet")
+    record_deprecations(spark, TRUSTED_DATABASE, PRODUCTS_TABLE, stored)
+    return stored
 
 
 def file_inventory_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
