@@ -57,11 +57,20 @@ def reporting_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(cat.qualified(TRUSTED_DATABASE, REPORT_VIEW)).select(*TRUSTED_COLUMNS)
 
 
-def view_on_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The active rows of the reporting view, as a second view built on the first."""
+def view_on_view(spark: SparkSession, tables_dir: str, list_name: str = "views") -> DataFrame:
+    """The active rows of the reporting view, as a second view built on the first.
+
+    The views come from the ``views`` list of statement files, run in order
+    (first view, then the view on it); without such a list the same two
+    views are created directly.
+    """
     build_trusted(spark, tables_dir, "view_on_view")
-    create_equality_view(spark, TRUSTED_DATABASE, REPORT_VIEW, PRODUCTS_TABLE, "source", "bestbuy")
-    create_active_view(spark, TRUSTED_DATABASE, ACTIVE_VIEW, REPORT_VIEW)
+    lists = _statement_lists(read_table(spark, tables_dir, "sql_templates"))
+    if list_name in lists:
+        run_sql_list(spark, list_name, lists[list_name], PRODUCT_NAMES, TRUSTED_DATABASE)
+    else:
+        create_equality_view(spark, TRUSTED_DATABASE, REPORT_VIEW, PRODUCTS_TABLE, "source", "bestbuy")
+        create_active_view(spark, TRUSTED_DATABASE, ACTIVE_VIEW, REPORT_VIEW)
     return spark.table(cat.qualified(TRUSTED_DATABASE, ACTIVE_VIEW)).select(*TRUSTED_COLUMNS)
 
 
@@ -168,13 +177,18 @@ def run_sql_list(
 PRODUCT_NAMES = {"table": PRODUCTS_TABLE, "view": "bestbuy_products", "key": "sku", "text": "name"}
 
 
-def sql_template_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every named list of statement files; one status row per statement."""
-    build_trusted(spark, tables_dir, "sql_batch")
-    templates = read_table(spark, tables_dir, "sql_templates")
+def _statement_lists(templates: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
+    """Statement files by list name (a small, fixed configuration table)."""
     lists: dict[str, list[tuple[int, str, str]]] = {}
     for r in templates.select("list_name", "seq_no", "file_name", "sql_text").collect():
         lists.setdefault(r["list_name"], []).append((r["seq_no"], r["file_name"], r["sql_text"]))
+    return lists
+
+
+def sql_template_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every named list of statement files; one status row per statement."""
+    build_trusted(spark, tables_dir, "sql_batch")
+    lists = _statement_lists(read_table(spark, tables_dir, "sql_templates"))
     root = f"{workspace.job_dir(spark, 'sql_batch')}/results"
     rows = []
     for list_name in sorted(lists):
