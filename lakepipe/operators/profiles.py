@@ -41,3 +41,21 @@ def exact_dedupe(rows: DataFrame, columns: list[str] | None = None) -> DataFrame
     """One row per distinct record over ``columns`` (nulls equal), with its count ``n``."""
     columns = columns or TRUSTED_COLUMNS
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+
+def late_files(lines: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
+    """Landing files written long after the first write of their run.
+
+    Per (run, file): first and last write, lines, and the delay of the file's
+    first write behind the run's first write.  Files delayed by more than
+    ``late_after_hours`` are returned.
+    """
+    per_file = lines.groupBy("run_id", "file_path").agg(
+        F.min("written_at").alias("first_written"),
+        F.max("written_at").alias("last_written"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    per_run = lines.groupBy("run_id").agg(F.min("written_at").alias("run_first_written"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("run_first_written"), F.col("first_written")) / F.lit(3.6e9)
+    return per_file.join(per_run, "run_id").select(
+        "run_id", "file_path", "first_written", "last_written", "lines", delay.alias("delay_hours")
+    ).where(F.col("delay_hours") > F.lit(late_after_hours))

@@ -202,3 +202,30 @@ def sql_template_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 BESTBUY_VIEW_ROWS_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE source = 'bestbuy'"
 
 ACTIVE_BESTBUY_VIEW_ROWS_SQL = f"SELECT * FROM ({BESTBUY_VIEW_ROWS_SQL}) WHERE active"
+
+NORMALIZED_VIEW = "reporting_bestbuy_products_any_spelling"
+
+
+def create_normalized_view(
+    spark: SparkSession, database: str, view: str, table: str, column: str, value: str
+) -> str:
+    """Create or replace a view of rows whose trimmed, lower-cased ``column`` equals ``value``."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {cat.qualified(database, view)} AS "
+        f"SELECT * FROM {cat.qualified(database, table)} "
+        f"WHERE lower(trim({cat.quote_ident(column)})) = {cat.sql_string(value.strip().lower())}"
+    )
+    return f"{database}.{view}"
+
+
+def normalized_reporting_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting view with source compared after trimming and lower-casing.
+
+    Catches the spellings ('BestBuy', ' bestbuy') that the exact view misses.
+    """
+    build_trusted(spark, tables_dir, "normalized_view")
+    create_normalized_view(spark, TRUSTED_DATABASE, NORMALIZED_VIEW, PRODUCTS_TABLE, "source", "bestbuy")
+    return spark.table(cat.qualified(TRUSTED_DATABASE, NORMALIZED_VIEW)).select(*TRUSTED_COLUMNS)
+
+
+NORMALIZED_VIEW_ROWS_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE lower(trim(source, ' ')) = 'bestbuy'"

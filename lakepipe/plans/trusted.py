@@ -261,3 +261,19 @@ SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedpri
        NULLIF(l_returnflag, '') AS l_returnflag, l_linestatus, l_shipdate
 FROM lineitem
 """
+
+def late_page_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files of a run written more than an hour after the run's first file."""
+    lines = read_table(spark, tables_dir, "landing_lines").select("run_id", "file_path", "written_at")
+    return profiles.late_files(lines, 1.0)
+
+
+LATE_PAGE_REWRITES_SQL = """
+WITH f AS (SELECT run_id, file_path, min(written_at) AS first_written, max(written_at) AS last_written,
+                  count(*) AS lines FROM landing_lines GROUP BY run_id, file_path),
+r AS (SELECT run_id, min(written_at) AS run_first_written FROM landing_lines GROUP BY run_id)
+SELECT f.run_id, f.file_path, f.first_written, f.last_written, f.lines,
+       date_diff('microsecond', r.run_first_written, f.first_written) / 3.6e9 AS delay_hours
+FROM f JOIN r USING (run_id)
+WHERE date_diff('microsecond', r.run_first_written, f.first_written) / 3.6e9 > 1.0
+"""
