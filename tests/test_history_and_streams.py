@@ -104,3 +104,30 @@ def test_run_state_stream_keeps_newest_across_batches(spark, scratch):
     jobs.run_states(spark.readStream.schema(schema).parquet(src), upd, ckpt)
     got = [tuple(r) for r in jobs.read_run_states(spark, upd).collect()]
     assert got == [(1, "etl", None, "SUCCEEDED", t + timedelta(hours=1))]
+
+
+def test_page_stream_emits_each_run_once_its_stop_is_known(spark, scratch):
+    runs = spark.createDataFrame(
+        [(1, "api.example/v1?x=1", "products", 2, 1, datetime(2026, 1, 1))],
+        "run_id long, base_url string, data_key string, page_size int, first_page int, started_at timestamp",
+    )
+    schema = "fetch_id long, run_id long, page_no int, attempt int, requested_at timestamp, status_code int, body string"
+    src = f"{scratch}/pages"
+    t = datetime(2026, 1, 1)
+
+    def page(i, n):
+        return (i, 1, i, 1, t + timedelta(seconds=i), 200, json.dumps({"products": [{"sku": i * 10 + k} for k in range(n)]}))
+
+    spark.createDataFrame([page(1, 2), page(2, 1)], schema).write.mode("append").parquet(src)
+    root = f"{scratch}/ingest"
+    jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
+    landing = f"{root}/landing/products"
+    from lakepipe import workspace
+    from lakepipe.sources.landing_files import read_pages
+
+    assert not workspace.exists(spark, landing) or read_pages(spark, landing, ("run_id", "page_no")).count() == 0
+    spark.createDataFrame([page(3, 0)], schema).write.mode("append").parquet(src)
+    jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
+    jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
+    got = sorted((r["page_no"], r["line_no"]) for r in read_pages(spark, landing, ("run_id", "page_no")).collect())
+    assert got == [(1, 1), (1, 2), (2, 1)]
