@@ -46,8 +46,12 @@ def product_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.versions(history.observations(rows))
 
 
-def _last_two_runs(rows: DataFrame, runs: DataFrame) -> list[int]:
-    landed = rows.select("run_id").distinct()
+def _landed_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs with landing lines, from the raw lines (no parsing needed)."""
+    return read_table(spark, tables_dir, "landing_lines", spread=False).select("run_id").distinct()
+
+
+def _last_two_runs(landed: DataFrame, runs: DataFrame) -> list[int]:
     ordered = join_small(landed, runs, "run_id", bound=runs).orderBy(F.col("started_at").desc(), F.col("run_id").desc())
     return [r["run_id"] for r in ordered.limit(2).collect()]
 
@@ -55,7 +59,7 @@ def _last_two_runs(rows: DataFrame, runs: DataFrame) -> list[int]:
 def trusted_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products added, removed or changed between the two most recent landed runs."""
     rows, runs = landed_records(spark, tables_dir)
-    last = _last_two_runs(rows, runs)
+    last = _last_two_runs(_landed_run_ids(spark, tables_dir), runs)
     obs = history.observations(rows.where(F.col("run_id").isin(last)))
     new_run = last[0] if last else None
     old_run = last[1] if len(last) > 1 else None
@@ -92,7 +96,9 @@ def product_entity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def apply_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, table_root: str) -> DataFrame:
+def apply_runs(
+    spark: SparkSession, rows: DataFrame, runs: DataFrame, table_root: str, landed: DataFrame | None = None
+) -> DataFrame:
     """Apply each landed run, in start order, as a batch upsert keyed by sku.
 
     State lives under ``table_root``: one version folder per applied run and
@@ -105,7 +111,8 @@ def apply_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, table_root
     if workspace.exists(spark, log_path):
         for r in spark.read.parquet(log_path).collect():
             applied[r["run_id"]] = r["version_path"]
-    landed = rows.select("run_id").distinct()
+    if landed is None:
+        landed = rows.select("run_id").distinct()
     order = [
         r["run_id"]
         for r in join_small(landed, runs, "run_id", bound=runs).orderBy("started_at", "run_id").collect()
@@ -134,7 +141,7 @@ def incremental_trusted_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     """Apply every landed run as a batch upsert; returns the table after the last run."""
     rows, runs = landed_records(spark, tables_dir)
     root = f"{workspace.job_dir(spark, 'upsert')}/trusted/products_current"
-    return apply_runs(spark, rows, runs, root)
+    return apply_runs(spark, rows, runs, root, _landed_run_ids(spark, tables_dir))
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
