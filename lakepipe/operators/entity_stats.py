@@ -64,10 +64,14 @@ def cooccurrence(detector: DataFrame, min_requests: int = 2) -> DataFrame:
 def heavy_entities(detector: DataFrame, share: float = 0.01) -> DataFrame:
     """Entities holding more than ``share`` of all confident mentions.
 
-    Counts are exact (a grouped count with partial aggregation); the total is
-    one number brought to the driver.
+    Counts are exact (a grouped count with partial aggregation), written once
+    to the shared folder; the total is one number brought to the driver.
     """
+    from .. import workspace
+
     counts = confident_mentions(detector).groupBy("category", "entity").agg(F.count(F.lit(1)).alias("n"))
+    # The counts feed both the total and the filter: compute them once.
+    counts = workspace.materialize(detector.sparkSession, counts, "entity_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") > F.lit(share * total)).select(
         "category", "entity", F.col("n").cast("double").alias("est_mentions")
