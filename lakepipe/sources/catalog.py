@@ -5,6 +5,7 @@ Names are always quoted as identifiers, never spliced as free SQL text.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,9 +146,12 @@ def apply_schema_drift(
     table: str,
     columns: Sequence[tuple[str, str]],
     views: Sequence[tuple[str, str]] = (),
+    allow_reregister: bool = True,
 ) -> str:
     """Bring a registered table's data columns to ``columns`` (name, type text).
 
+    Names compare without case, as Spark's catalog does.
+
     Added columns are appended in place (``ALTER TABLE ADD COLUMNS``); a type
     change or a removed column re-registers the table over the same location
     with the same partitioning.  The ``views`` given as (name, SELECT text)
@@ -155,31 +159,38 @@ def apply_schema_drift(
     Returns 'unchanged', 'added' or 're-registered'.
     """
     name = qualified(database, table)
-    parts = _partition_columns(spark, database, table)
-    current = [(c, t) for c, t in table_columns(spark, database, table) if c not in parts]
-    have = dict(current)
-    wanted = [(c, t) for c, t in columns if c not in parts]
-    added = [(c, t) for c, t in wanted if c not in have]
-    changed = [c for c, t in wanted if c in have and have[c] != t]
-    removed = [c for c in have if c not in dict(wanted)]
+    parts = {p.lower() for p in _partition_columns(spark, database, table)}
+    current = [(c, t) for c, t in table_columns(spark, database, table) if c.lower() not in parts]
+    have = {c.lower(): t for c, t in current}
+    wanted = [(c, t) for c, t in columns if c.lower() not in parts]
+    wanted_names = {c.lower() for c, _ in wanted}
+    added = [(c, t) for c, t in wanted if c.lower() not in have]
+    changed = [c for c, t in wanted if c.lower() in have and have[c.lower()] != t]
+    removed = [c for c, _ in current if c.lower() not in wanted_names]
     if not added and not changed and not removed:
         outcome = "unchanged"
-    elif not changed and not removed:
+    elif (not changed and not removed) or (added and not allow_reregister):
         cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in added)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
         outcome = "added"
+    elif not allow_reregister:
+        outcome = "unchanged"
     else:
         location, fmt = table_location(spark, database, table), _provider(spark, database, table)
-        part_types = {c: t for c, t in table_columns(spark, database, table) if c in parts}
-        body = ", ".join(f"{quote_ident(c)} {t}" for c, t in wanted + [(p, part_types[p]) for p in parts])
+        part_types = {c: t for c, t in table_columns(spark, database, table) if c.lower() in parts}
+        body = ", ".join(f"{quote_ident(c)} {t}" for c, t in wanted + list(part_types.items()))
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         ddl = f"CREATE TABLE {name} ({body}) USING {fmt}"
-        if parts:
-            ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
+        if part_types:
+            ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in part_types) + ")"
         spark.sql(ddl + f" LOCATION {sql_string(location)}")
         if parts:
             spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         outcome = "re-registered"
+    if not allow_reregister and (changed or removed):
+        logging.getLogger(__name__).warning(
+            "%s.%s: not applied (would re-register): retyped %s, removed %s", database, table, changed, removed
+        )
     if outcome != "unchanged":
         for view, select in views:
             spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {select}")

@@ -97,3 +97,21 @@ def test_drift_updates_registered_table_and_views(spark, scratch):
     assert cat.apply_schema_drift(spark, "drift_db", "products", retyped, [view]) == "re-registered"
     assert dict(spark.table("drift_db.products").dtypes)["regularPrice"] == "string"
     assert spark.table("drift_db.all_rows").count() == 1
+
+
+def test_report_side_drift_only_adds_columns(spark, scratch):
+    from lakepipe.schemas import TRUSTED_SCHEMA
+    from lakepipe.sources import catalog as cat
+    from lakepipe.sources.landing import typed_json_scan
+    from lakepipe.sources.parquet import write_partitioned_parquet
+
+    lines = spark.createDataFrame([(1, '{"sku": 1, "type": "A", "regularPrice": 2.5}')], "line_id long, value string")
+    path = f"{scratch}/drift_safe"
+    write_partitioned_parquet(typed_json_scan(lines, keep=()), path, ("type",))
+    cat.register_table(spark, "drift_safe_db", "products", path, TRUSTED_SCHEMA, ("type",))
+    # Column names as a crawler lists them: lower-cased, one retyped, one new.
+    crawled = [(f.name.lower(), "string" if f.name == "regularPrice" else f.dataType.simpleString())
+               for f in TRUSTED_SCHEMA.fields if f.name != "type"] + [("customerreviewcount", "bigint")]
+    assert cat.apply_schema_drift(spark, "drift_safe_db", "products", crawled, allow_reregister=False) == "added"
+    row = spark.table("drift_safe_db.products").first()
+    assert row["regularPrice"] == 2.5 and row["customerreviewcount"] is None
