@@ -354,3 +354,34 @@ def test_enrichment_entities_follow_rule_then_text_order(spark, tables):
         for r in enrichment.enrichment_job(spark, tables).collect()
     )
     assert got == expected
+
+
+def test_api_ingest_to_landing(spark, tables):
+    runs = _pq(tables, "ingest_runs").set_index("run_id")
+    pages = _pq(tables, "api_pages").sort_values(["attempt", "requested_at", "fetch_id"])
+    latest = {}
+    for p in pages.itertuples():
+        if p.status_code == 200:
+            latest[(p.run_id, p.page_no)] = p.body
+    expected = set()
+    for run_id in set(pages["run_id"]):
+        first = runs.loc[run_id, "first_page"]
+        first = 1 if pd.isna(first) else int(first)
+        key = runs.loc[run_id, "data_key"]
+        arrays = {}
+        for (r, page), b in latest.items():
+            env = _obj(b) if r == run_id else None
+            if env is not None and isinstance(env.get(key), list):
+                arrays[page] = env[key]
+        stops = [p for p, a in arrays.items() if p >= first and len(a) == 0]
+        if not stops:
+            continue
+        stop = min(stops)
+        if any(p not in arrays for p in range(first, stop)):
+            continue
+        for p in range(first, stop):
+            for i, rec in enumerate(arrays[p]):
+                expected.add((run_id, p, i, json.dumps(rec, sort_keys=True)))
+    got = {(r["run_id"], r["page_no"], r["position"], json.dumps(json.loads(r["record_json"]), sort_keys=True))
+           for r in ingest.api_ingest_to_landing(spark, tables).collect()}
+    assert got == expected
