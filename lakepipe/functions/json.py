@@ -21,8 +21,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+# Field that receives the text of a line Spark could not fully convert.
+FLAGGED_FIELD = "_unconverted_text"
+
 # Options of every declared-schema parse: a quoted "NaN" is a string, not a number.
-PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": FLAGGED_FIELD}
 
 # Type names reported by schema_of_variant for JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -34,11 +37,16 @@ def is_blank(value: Column) -> Column:
 
 
 def parse_schema(schema: StructType) -> StructType:
-    """The schema handed to ``from_json``: string fields read as VARIANT."""
+    """The schema handed to ``from_json``: string fields read as VARIANT.
+
+    It also has a field that Spark fills with the line's text when any part
+    of it could not be converted (a wrong type or broken JSON).
+    """
     fields = []
     for f in schema.fields:
         dtype = VariantType() if isinstance(f.dataType, StringType) else f.dataType
         fields.append(StructField(f.name, dtype, True))
+    fields.append(StructField(FLAGGED_FIELD, StringType(), True))
     return StructType(fields)
 
 
@@ -53,18 +61,25 @@ def parse_declared(value: Column, schema: StructType) -> Column:
     give null for that field only; text that is not one JSON object gives a
     struct of nulls (null only for blank input).
     """
-    return typed_record(F.from_json(value, parse_schema(schema), PARSE_OPTIONS), schema)
+    return typed_record(F.from_json(value, parse_schema(schema), PARSE_OPTIONS), schema, value)
 
 
-def typed_record(parsed: Column, schema: StructType) -> Column:
-    """The typed record of a ``parse_schema`` struct: only real JSON strings kept."""
+def typed_record(parsed: Column, schema: StructType, value: Column) -> Column:
+    """The typed record of a ``parse_schema`` struct: only real JSON strings kept.
+
+    Spark keeps the fields it read before a syntax error, so a flagged line
+    is checked once more: when it is not valid JSON at all, every field is
+    null.  Only flagged lines pay for that second look.
+    """
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, StringType):
             cols.append(_strict_string(parsed[f.name]).alias(f.name))
         else:
             cols.append(parsed[f.name].alias(f.name))
-    return F.when(parsed.isNotNull(), F.struct(*cols))
+    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    broken = parsed[FLAGGED_FIELD].isNotNull() & F.try_parse_json(value).isNull()
+    return F.when(parsed.isNull(), F.lit(None)).when(broken, nulls).otherwise(F.struct(*cols))
 
 
 def parse_declared_fields(value: Column, schema: StructType) -> list[Column]:

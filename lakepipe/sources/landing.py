@@ -35,12 +35,12 @@ def typed_json_scan(
     wrong JSON type nulls that field only.
     """
     parsed = non_blank(lines, value_col).select(
-        *keep, F.from_json(F.col(value_col), parse_schema(schema), PARSE_OPTIONS).alias("_p")
+        *keep, F.col(value_col), F.from_json(F.col(value_col), parse_schema(schema), PARSE_OPTIONS).alias("_p")
     )
     # The record leaves through a generator: Catalyst does not push filters on
     # generator output below it, so a filter on a parsed field never makes the
     # JSON parse run a second time inside the Filter operator.
-    return parsed.select(*keep, F.inline(F.array(typed_record(F.col("_p"), schema))))
+    return parsed.select(*keep, F.inline(F.array(typed_record(F.col("_p"), schema, F.col(value_col)))))
 
 
 def source_records(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
