@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from .. import workspace
 from .encoding import encoder
 from .text_batches import slices
-from .token_counts import LONG_CHARS, long_text_ids
+from .token_counts import long_text_ids
 
+#: Longer texts are encoded in chunks, to bound the memory that one takes.
+LONG_CHARS = 1 << 20
 PIECES_PER_PARTITION = 20_000
 MAX_ROUNDS = 4
 _PIECES = "piece int, start long, length long, ids_crc32 long"
@@ -90,7 +92,7 @@ def _cut(docs: DataFrame, tokenizer: str, capacity: int, end_token: int) -> Data
             ids, starts = coder.ids(pc.if_else(pa.array(long, pa.bool_()), "", texts))
             rows: list[tuple[int, int, int, int, int]] = []
             for k in range(part.num_rows):
-                runs = map(np.uint32, long_text_ids(coder, texts[k].as_py())) if long[k] else [ids[starts[k] : starts[k + 1]]]
+                runs = map(np.uint32, long_text_ids(coder, texts[k].as_py(), LONG_CHARS)) if long[k] else [ids[starts[k] : starts[k + 1]]]
                 begin, rest = 0, np.zeros(0, np.uint32)
                 for run in chain(runs, [end]):
                     rest = np.concatenate((rest, run))
