@@ -1,8 +1,9 @@
 """Removing passages of lines that repeat anywhere in a corpus.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes decides
-where a chunk of lines ends.  A boundary depends only on the lines beside it,
-so a passage is cut alike wherever it stands, whatever precedes it.  A line of
+Lines are hashed, and a chunk of lines ends where the rolling hash over
+neighbouring line hashes is less than on either side.  A boundary depends only
+on the lines beside it, so a passage is cut alike wherever it stands, whatever
+precedes it; chunks have two lines at least and three on average.  A line of
 ``min_words`` words or more is always a chunk by itself.  Chunks are then
 compared by their bytes over the whole corpus, and of each that repeats only
 one stays: that in the document with the least id, where it first occurs.
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from .. import workspace
 
 MIN_WORDS = 50
-MEAN_LINES = 3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,7 +26,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def chunks(text: Column, min_words: int = MIN_WORDS, mean_lines: int = MEAN_LINES) -> Column:
+def chunks(text: Column, min_words: int = MIN_WORDS) -> Column:
     """The text as array<struct<text, whole>>; joined by line feeds the chunk texts give the text again.
 
     ``whole`` tells whether a chunk is large enough to be removed: several
@@ -36,29 +36,31 @@ def chunks(text: Column, min_words: int = MIN_WORDS, mean_lines: int = MEAN_LINE
     def is_long(line: Column) -> Column:
         return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= min_words - 1
 
+    def rolling(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.shiftleft(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1).bitwiseXOR(h))
+
     def cut(lines: Column) -> Column:
-        return _let(F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), is_long(line).alias("long"))), lambda known: by_ends(lines, known))
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return _let(F.transform(lines, is_long), lambda long: _let(hashes, lambda h: _let(rolling(h), lambda r: by_ends(lines, long, r))))
 
-    def by_ends(lines: Column, known: Column) -> Column:
+    def by_ends(lines: Column, long: Column, roll: Column) -> Column:
         def is_end(i: Column) -> Column:
-            here, before, after = F.get(known, i), F.get(known, i - 1), F.get(known, i + 1)
-            rolling = F.shiftleft(F.coalesce(before["hash"], F.lit(0)), 1).bitwiseXOR(here["hash"])
-            return after.isNull() | here["long"] | after["long"] | (F.pmod(rolling, F.lit(mean_lines)) == 0)
+            least = (F.get(roll, i) < F.get(roll, i - 1)) & (F.get(roll, i) < F.get(roll, i + 1))
+            return F.get(roll, i + 1).isNull() | F.get(long, i) | F.get(long, i + 1) | least
 
-        return _let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end), lambda ends: F.transform(ends, lambda end, k: chunk(lines, known, F.coalesce(F.get(ends, k - 1) + 1, F.lit(0)), end)))
+        ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
+        return _let(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, long, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end)))
 
-    def chunk(lines: Column, known: Column, first: Column, last: Column) -> Column:
+    def chunk(lines: Column, long: Column, first: Column, last: Column) -> Column:
         return F.struct(
             F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("text"),
-            ((last > first) | F.get(known, first)["long"]).alias("whole"),
+            ((last > first) | F.get(long, first)).alias("whole"),
         )
 
     return _let(F.split(text, "\n", -1), cut)
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, mean_lines: int = MEAN_LINES
-) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated chunks taken out of the text, and ``removed_chunks``, how many each row lost.
 
     A null text stays null and an empty one empty.  A text may become empty,
@@ -70,7 +72,7 @@ def remove_repeated_chunks(
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
     found = (
-        rows.select("id", "mark", F.explode(chunks(F.col("text"), min_words, mean_lines)).alias("chunk"))
+        rows.select("id", "mark", F.explode(chunks(F.col("text"), min_words)).alias("chunk"))
         .where(F.col("chunk.whole"))
         .select("id", "mark", F.col("chunk.text").alias("chunk"))
         .where(F.col("chunk").rlike(r"\S"))
@@ -99,7 +101,7 @@ def remove_repeated_chunks(
 
     joined = rows.join(losses, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("mark") == F.col("in_mark")), "left")
     cleaned = _let(
-        chunks(F.col("text"), min_words, mean_lines),
+        chunks(F.col("text"), min_words),
         lambda c: _let(left(c), lambda kept: F.struct(F.array_join(F.transform(kept, lambda x: x["text"]), "\n").alias("text"), (F.size(c) - F.size(kept)).alias("removed"))),
     )
     joined = joined.withColumn("cleaned", F.when(F.col("elsewhere").isNotNull(), cleaned))

@@ -37,7 +37,7 @@ def band_shape(threshold: float, recall: float, most_hashes: int = 160) -> tuple
     Two sets of similarity s agree in a band of r rows with probability s^r,
     and in at least one of b bands with 1 - (1 - s^r)^b.
     """
-    shapes = [(math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)), rows) for rows in range(1, most_hashes + 1)]
+    shapes = [(math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows))), rows) for rows in range(1, most_hashes + 1)]
     return max((s for s in shapes if s[0] * s[1] <= most_hashes), key=lambda s: s[1])
 
 
