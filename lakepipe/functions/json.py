@@ -27,6 +27,9 @@ FLAGGED_FIELD = "_unconverted_text"
 # Options of every declared-schema parse: a quoted "NaN" is a string, not a number.
 PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": FLAGGED_FIELD}
 
+# Marks the end of a text that is checked for anything after its first value.
+_END = "end-of-checked-text"
+
 # Type names reported by schema_of_variant for JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -67,9 +70,10 @@ def parse_declared(value: Column, schema: StructType) -> Column:
 def typed_record(parsed: Column, schema: StructType, value: Column) -> Column:
     """The typed record of a ``parse_schema`` struct: only real JSON strings kept.
 
-    Spark keeps the fields it read before a syntax error, so a flagged line
-    is checked once more: when it is not valid JSON at all, every field is
-    null.  Only flagged lines pay for that second look.
+    Spark keeps the fields it read before a syntax error and ignores text
+    after an object, so a line that is flagged, or that holds anything after a
+    closing brace, is checked once more: unless it is one JSON object, every
+    field is null.  Other lines are parsed once.
     """
     cols = []
     for f in schema.fields:
@@ -78,7 +82,8 @@ def typed_record(parsed: Column, schema: StructType, value: Column) -> Column:
         else:
             cols.append(parsed[f.name].alias(f.name))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    broken = parsed[FLAGGED_FIELD].isNotNull() & F.try_parse_json(value).isNull()
+    doubtful = parsed[FLAGGED_FIELD].isNotNull() | ~value.rlike(r"^[^}]*\}\s*$")
+    broken = doubtful & ~is_json_object(value)
     return F.when(parsed.isNull(), F.lit(None)).when(broken, nulls).otherwise(F.struct(*cols))
 
 
@@ -114,9 +119,15 @@ def parse_variants(value: Column, schema: StructType) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    v = F.try_parse_json(value)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    """True when the text is one JSON object and nothing else; keys may repeat.
+
+    Parsers stop at the end of the first value, so the text is read as the
+    first of two array elements: anything after an object breaks the array or
+    moves the second element.
+    """
+    pair = F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))
+    alone = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == _END)
+    return F.coalesce(value.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def record_to_json(record: Column) -> Column:

@@ -9,7 +9,8 @@ and turned into one literal-pattern expression each, so every regex is
 compiled once per task and the whole detector stays inside whole-stage
 code generation, with no Python worker and no shuffle.
 
-Match offsets are 0-based code-point positions.  They come from the text
+Match offsets are 0-based code-point positions, counted in blocks of matches
+so that the work grows in proportion to their number.  They come from the text
 pieces between matches (``split`` on the same pattern), whose lengths are
 summed alongside the matches.  A pattern that can match the empty string
 is rejected: Java's split drops a leading empty piece, which would shift
@@ -29,6 +30,9 @@ from ..functions.entities import confident, reshape
 # Largest rule table accepted; rules become one expression each.
 MAX_RULES = 10_000
 
+# Matches whose offsets are counted together.
+BLOCK = 256
+
 _MATCH_TYPE = "array<struct<rule_id:bigint,begin:int,end:int,text:string,type:string,score:double>>"
 
 
@@ -62,6 +66,11 @@ def _java_pattern(pattern: str) -> str:
     return "(?u)" + pattern
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def rule_matches(text: Column, rule: EntityRule) -> Column:
     """Every match of one rule in ``text`` with its code-point offsets."""
     pat = _java_pattern(rule.pattern)
@@ -69,6 +78,7 @@ def rule_matches(text: Column, rule: EntityRule) -> Column:
     gaps = F.split(text, pat, -1)
     pieces = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("g"), matches.alias("m"))
     start = F.struct(F.lit(0).alias("pos"), F.array().cast(_MATCH_TYPE).alias("acc"))
+    starts = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("acc"))
 
     def step(state, piece):
         begin = state["pos"] + F.length(piece["g"])
@@ -83,7 +93,19 @@ def rule_matches(text: Column, rule: EntityRule) -> Column:
         )
         return F.struct(end.alias("pos"), F.array_append(state["acc"], found).alias("acc"))
 
-    found = F.aggregate(pieces, start, step, lambda s: s["acc"])
+    def in_blocks(pieces: Column) -> Column:
+        # Appending copies an array, so each block has its own, with positions from the block's start.
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda b: F.aggregate(F.slice(pieces, b * BLOCK + 1, BLOCK), start, step))
+        return _let(blocks, lambda b: _let(F.aggregate(b, starts, begin_next, lambda s: s["acc"]), lambda at: F.flatten(F.transform(b, lambda x, i: moved(x["acc"], F.get(at, i))))))
+
+    def begin_next(state, block):
+        return F.struct((state["pos"] + block["pos"]).alias("pos"), F.array_append(state["acc"], state["pos"]).alias("acc"))
+
+    def moved(found, by):
+        return F.transform(found, lambda m: m.withField("begin", m["begin"] + by).withField("end", m["end"] + by))
+
+    found = _let(pieces, lambda p: F.when(F.size(p) > BLOCK, in_blocks(p)).otherwise(F.aggregate(p, start, step, lambda s: s["acc"])))
     return F.when(F.length(text) > 0, found).otherwise(F.array().cast(_MATCH_TYPE))
 
 

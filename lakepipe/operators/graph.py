@@ -144,7 +144,7 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     ``t d / (1 - t)`` tokens, so:
 
     * equal sets are linked through their sorted token key (a star per key);
-    * sets differing in one token, the larger holding fewer than
+    * sets differing in one token, the larger holding at most
       ``min_overlap(2)`` tokens, are found by an equi-join on one-token
       deletions (no hot groups: keys are whole token sets);
     * every other pair has both sets at least ``min_overlap(2)`` long and is
@@ -160,7 +160,7 @@ def jaccard_links(sets: DataFrame, threshold: float) -> DataFrame:
     equal = members.where(F.col("id") != F.col("_rep")).select(F.col("_rep").alias("u"), F.col("id").alias("v"))
     reps = by_key.select(F.col("_rep").alias("id")).join(sorted_sets, "id")
     one, two = _min_overlap(threshold, 1), _min_overlap(threshold, 2)
-    near = _deletion_links(reps, max(one + 1, 1), two - 1) if two - 1 >= max(one + 1, 1) else None
+    near = _deletion_links(reps, max(one + 1, 1), two) if two >= max(one + 1, 1) else None
     long_sets = reps.where(F.size("tokens") >= max(two, 1))
     cand = _prefix_links(long_sets, threshold)
     if near is not None:

@@ -124,11 +124,12 @@ def sale_report(current: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, candidates: DataFrame, run_id: int) -> DataFrame:
+def upsert(stored: DataFrame, candidates: DataFrame, run_id: int, later_runs: list[int] | None = None) -> DataFrame:
     """Apply one run's candidates to the stored table keyed by sku.
 
     A candidate replaces the stored row unless the stored ``activeUpdateDate``
-    is greater (null lowest); new skus are inserted; absent skus stay.
+    is greater (null lowest), or equal and from one of ``later_runs``; new skus
+    are inserted; absent skus stay.  So runs may be applied in any order.
     """
     cols = TRUSTED_COLUMNS
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.col("run_id").alias("s_run_id"))
@@ -137,6 +138,8 @@ def upsert(stored: DataFrame, candidates: DataFrame, run_id: int) -> DataFrame:
     stored_newer = F.col("s_activeUpdateDate").isNotNull() & (
         F.col("c_activeUpdateDate").isNull() | (F.col("s_activeUpdateDate") > F.col("c_activeUpdateDate"))
     )
+    same_date = F.col("s_activeUpdateDate").eqNullSafe(F.col("c_activeUpdateDate"))
+    stored_newer = stored_newer | (same_date & F.col("s_run_id").isin(later_runs or []))
     take = F.col("c_sku").isNotNull() & (F.col("s_sku").isNull() | ~stored_newer)
     return j.select(
         *[F.when(take, F.col(f"c_{x}")).otherwise(F.col(f"s_{x}")).alias(x) for x in cols],

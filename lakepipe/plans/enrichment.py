@@ -15,12 +15,14 @@ from .. import workspace
 from ..operators import entities as ent
 from ..operators.schema_inference import infer_json_columns
 from ..operators.transforms import key_text_projection, stringify_columns
-from ..schemas import ANALYTICS_DATABASE, ANALYTICS_SCHEMA, PRODUCTS_TABLE
+from ..schemas import ANALYTICS_DATABASE, ANALYTICS_SCHEMA, PRODUCTS_TABLE, TRUSTED_DATABASE
 from ..sources import catalog as cat
 from ..sources import landing
 from ..sources.json_lines import read_json, read_json_text, write_json_version
 from ..sources.tables import read_table
 from .detector import analytics_records
+from .etl import build_trusted
+from .reporting import PRODUCT_NAMES, fill_template, statement_lists
 
 _MATCH_COLUMNS = ["rule_id", "begin", "end", "text", "type", "score"]
 
@@ -73,6 +75,20 @@ def enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_json(spark, path, ANALYTICS_SCHEMA)
 
 
+def enrich_query(spark: SparkSession, statement: str, rules: list[ent.EntityRule]) -> DataFrame:
+    """The rows of a SQL query as text columns, with the entities found in its last column."""
+    rows = stringify_columns(spark.sql(statement))
+    return ent.enrich(rows, rules, rows.columns[-1])
+
+
+def query_enrichment(spark: SparkSession, tables_dir: str, list_name: str = "analytics") -> DataFrame:
+    """Enrich the result of the first statement of a named list, run on the trusted table."""
+    build_trusted(spark, tables_dir, "query_enrichment")
+    _, _, text = min(statement_lists(read_table(spark, tables_dir, "sql_templates"))[list_name])
+    spark.catalog.setCurrentDatabase(TRUSTED_DATABASE)
+    return enrich_query(spark, fill_template(text, PRODUCT_NAMES), _rules(spark, tables_dir, langs=(None, "en")))
+
+
 def analytics_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every enriched detector record as JSON lines; read them back."""
     records = analytics_records(read_table(spark, tables_dir, "detector_output"), keep_request_id=False)

@@ -104,13 +104,17 @@ def apply_runs(
     State lives under ``table_root``: one version folder per applied run and
     an append-only log of applied runs.  Runs already in the log are skipped,
     so a restart after a stop resumes at the first unapplied run, and
-    reapplying a run is a no-op.  Returns the table after the last run.
+    reapplying a run is a no-op.  A run that lands late is merged into the
+    table as it stands, which gives what applying all in order gives.
+    Returns the table after the last run.
     """
     log_path = f"{table_root}/_applied_runs"
-    applied: dict[int, str] = {}
+    applied: set[int] = set()
+    latest: tuple[int, str] | None = None
     if workspace.exists(spark, log_path):
         for r in spark.read.parquet(log_path).collect():
-            applied[r["run_id"]] = r["version_path"]
+            applied.add(r["run_id"])
+            latest = max(latest or (0, ""), (r["applied_no"], r["version_path"]))
     if landed is None:
         landed = rows.select("run_id").distinct()
     order = [
@@ -118,18 +122,18 @@ def apply_runs(
         for r in join_small(landed, runs, "run_id", bound=runs).orderBy("started_at", "run_id").collect()
     ]
     schema = StructType(TRUSTED_SCHEMA.fields + [StructField("run_id", LongType(), True)])
-    current = spark.createDataFrame([], schema)
-    for run_id in order:
+    current = spark.read.schema(schema).parquet(latest[1]) if latest else spark.createDataFrame([], schema)
+    for place, run_id in enumerate(order):
         if run_id in applied:
-            current = spark.read.schema(schema).parquet(applied[run_id])
             continue
         batch = rows.where((F.col("run_id") == run_id) & F.col("sku").isNotNull())
         candidates = batch.groupBy("sku").agg(
             F.max(F.struct("activeUpdateDate", "line_id", *[c for c in TRUSTED_COLUMNS if c not in ("sku", "activeUpdateDate")])).alias("r")
         ).select("sku", *[F.col(f"r.{c}").alias(c) for c in TRUSTED_COLUMNS if c != "sku"])
         version = f"{table_root}/version=run-{run_id}"
-        history.upsert(current, candidates, run_id).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(run_id, version)], "run_id bigint, version_path string").write.mode("append").parquet(
+        history.upsert(current, candidates, run_id, order[place + 1 :]).write.mode("overwrite").parquet(version)
+        applied.add(run_id)
+        spark.createDataFrame([(run_id, version, len(applied))], "run_id bigint, version_path string, applied_no int").write.mode("append").parquet(
             log_path
         )
         log.info("applied run %s", run_id)

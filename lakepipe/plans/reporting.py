@@ -65,7 +65,7 @@ def view_on_view(spark: SparkSession, tables_dir: str, list_name: str = "views")
     views are created directly.
     """
     build_trusted(spark, tables_dir, "view_on_view")
-    lists = _statement_lists(read_table(spark, tables_dir, "sql_templates"))
+    lists = statement_lists(read_table(spark, tables_dir, "sql_templates"))
     if list_name in lists:
         run_sql_list(spark, list_name, lists[list_name], PRODUCT_NAMES, TRUSTED_DATABASE)
     else:
@@ -177,7 +177,7 @@ def run_sql_list(
 PRODUCT_NAMES = {"table": PRODUCTS_TABLE, "view": "bestbuy_products", "key": "sku", "text": "name"}
 
 
-def _statement_lists(templates: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
+def statement_lists(templates: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
     """Statement files by list name (a small, fixed configuration table)."""
     lists: dict[str, list[tuple[int, str, str]]] = {}
     for r in templates.select("list_name", "seq_no", "file_name", "sql_text").collect():
@@ -188,7 +188,7 @@ def _statement_lists(templates: DataFrame) -> dict[str, list[tuple[int, str, str
 def sql_template_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every named list of statement files; one status row per statement."""
     build_trusted(spark, tables_dir, "sql_batch")
-    lists = _statement_lists(read_table(spark, tables_dir, "sql_templates"))
+    lists = statement_lists(read_table(spark, tables_dir, "sql_templates"))
     root = f"{workspace.job_dir(spark, 'sql_batch')}/results"
     rows = []
     for list_name in sorted(lists):

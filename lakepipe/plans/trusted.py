@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,7 +154,7 @@ def _files_per_partition(spark: SparkSession, path: str, partition_col: str, tar
         .agg(F.sum("length").alias("bytes"))
         .collect()
     )
-    return {r["dir"]: max(1, math.ceil(r["bytes"] / target_bytes)) for r in sizes}
+    return {_unescape(r["dir"]): max(1, math.ceil(r["bytes"] / target_bytes)) for r in sizes}
 
 
 def compact_partitions(
@@ -176,13 +177,12 @@ def compact_partitions(
     files = _files_per_partition(spark, path, partition_col, target_bytes)
     staged = f"{path.rstrip('/')}_compacted_{workspace.job_dir(spark, 'c').rsplit('-', 1)[-1]}"
     df = read_partitioned_parquet(spark, path, schema)
-    n_max = max(files.values()) if files else 1
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n_max))
-    if files:
-        per_part = F.create_map(*[x for k, v in files.items() for x in (F.lit(k), F.lit(v))])
-        limit = F.coalesce(per_part[F.coalesce(F.col(partition_col), F.lit("__HIVE_DEFAULT_PARTITION__"))], F.lit(1))
-        bucket = F.pmod(bucket, limit)
-    out = df.withColumn("_file", bucket).repartition(partition_col, "_file").drop("_file")
+    # Every planned file is a task of its own: a partition's files are numbered from where the last one's end.
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    plan = F.create_map(*[x for k, v in files.items() for x in (F.lit(k), F.struct(F.lit(firsts[k]).alias("first"), F.lit(v).alias("files")))])
+    own = plan[F.coalesce(F.col(partition_col), F.lit("__HIVE_DEFAULT_PARTITION__"))]
+    number = own["first"] + F.pmod(F.xxhash64(*df.columns), own["files"])
+    out = df.repartitionById(sum(files.values()), number.cast("int")) if files else df
     write_partitioned_parquet(out, staged, (partition_col,))
     name = cat.qualified(database, table)
     sql_string = cat.sql_string

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from .. import workspace
+from ..operators.schema_inference import distinct_names
 
 
 def quote_ident(name: str) -> str:
@@ -111,6 +112,7 @@ def publish_table(
     """
     ensure_database(spark, database)
     name = qualified(database, table)
+    columns = distinct_names(list(columns))
     if table_columns(spark, database, table) == [(c, t) for c, t in columns]:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
     else:

@@ -75,6 +75,7 @@ class PagedApiReader(DataSourceReader):
 
 def fetch_page(options: dict, page: int) -> tuple:
     """Fetch one page with retries; (page_no, status_code, attempts, body)."""
+    import http.client
     import socket
     import urllib.error
     import urllib.request
@@ -94,6 +95,8 @@ def fetch_page(options: dict, page: int) -> tuple:
                 url += f"&apiKey={key}"
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 return page, resp.status, attempt, resp.read().decode("utf-8")
+        except http.client.InvalidURL as exc:
+            raise ValueError(redact(str(exc), key)) from None
         except FileNotFoundError:
             return page, 404, attempt, None
         except urllib.error.HTTPError as exc:

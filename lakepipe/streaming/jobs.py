@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import workspace
 from ..functions.entities import analytics_entities
@@ -66,7 +67,9 @@ def streaming_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFr
     path = f"{root}/trusted/products"
     landing_to_trusted(table_stream(spark, tables_dir, "landing_lines"), path, f"{root}/_checkpoints/trusted")
     cols = ["line_id"] + [f.name for f in TRUSTED_SCHEMA.fields]
-    return spark.read.parquet(path).select(*cols)
+    # Without a schema, partition values such as 007 would be read as numbers.
+    schema = StructType([StructField("line_id", LongType()), *TRUSTED_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 # ---------------------------------------------------------------- enrichment

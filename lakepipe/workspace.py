@@ -26,6 +26,9 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError(f"{_CONF_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lakepipe-")
         spark.conf.set(_CONF_KEY, root)
     try:
@@ -52,9 +55,6 @@ def local_path(path: str) -> str | None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
