@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, paylo
             out = [struct.pack("<II", DICTIONARY_FRAME, len(trained.as_bytes())) + trained.as_bytes()]
         except zstandard.ZstdError:
             pass  # Too few or too small payloads to find common parts; such an archive has no dictionary.
-        packer = zstandard.ZstdCompressor(level=6, write_checksum=True, **options)
+        packer = zstandard.ZstdCompressor(level=3, write_checksum=True, **options)
         for part in chain([first], parts):
             out += [packer.compress(_record(row, date)) for row in part.to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
