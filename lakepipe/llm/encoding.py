@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from .text_batches import split_words
+from .text_batches import split_words, totals
 
-#: Words whose ids are kept, in each of two generations.
-REMEMBERED_WORDS = 400_000
-_PROBES = ("a", "Zz", "9", "é", "ß", "...", "'s", "###", "漢", "<|", "the")
+#: Beyond this many words, the next texts start with none remembered.
+REMEMBERED_WORDS = 600_000
+#: New words that are encoded at once, and what stands between them.
+JOINED_WORDS = 256
+SEPARATOR = "~"
+_PROBES = ("a", "Zz", "9", "é", "ß", "...", "'s", "###", "漢", "<|", "the", SEPARATOR)
 
 
 def vocabulary_path(path: str) -> str:
@@ -30,8 +35,7 @@ class Encoder:
 
     def __init__(self, path: str):
         path = vocabulary_path(path)
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
+        self._forget()
         if path.endswith(".model"):
             import sentencepiece
 
@@ -49,7 +53,8 @@ class Encoder:
 
     def _drops_white_space(self) -> bool:
         apart = {p: self.encode(p) for p in _PROBES}
-        return all(self.encode(f"{a}{gap}{b}") == apart[a] + apart[b] for a in _PROBES for b in _PROBES for gap in (" ", "\n", " \t"))
+        self._separator = apart[SEPARATOR][0]
+        return len(apart[SEPARATOR]) == 1 and all(self.encode(f"{a}{gap}{b}") == apart[a] + apart[b] for a in _PROBES for b in _PROBES for gap in (" ", "\n", " \t"))
 
     def encode(self, text: str) -> list[int]:
         if self._library is None:
@@ -67,37 +72,48 @@ class Encoder:
         coded = self._library.encode(text, add_special_tokens=False)
         return coded.ids, coded.offsets
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        young, old = self._young, self._old
-        unseen = [w for w in words if w not in young and w not in old]
-        fresh: dict[str, bytes] = {}
+    def _numbered(self, words: list[str]) -> np.ndarray:
+        """Where each of ``words`` stands among the remembered ones; new ones are encoded."""
+        if len(self._numbers) > REMEMBERED_WORDS:
+            self._forget()
+        found = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        unseen = np.flatnonzero(found < 0)
+        ids, sizes = [self._ids], [self._sizes]
         for first in range(0, len(unseen), 10_000):
-            part = unseen[first : first + 10_000]
-            for word, coded in zip(part, self._library.encode_batch_fast(part, add_special_tokens=False)):
-                fresh[word] = np.array(coded.ids, np.uint32).tobytes()
-        found = []
-        for word in words:
-            ids = young.get(word)
-            if ids is None:
-                ids = fresh[word] if word in fresh else old[word]
-                young[word] = ids
-            found.append(ids)
-        if len(young) > REMEMBERED_WORDS:
-            self._old, self._young = young, {}
+            part = [words[k] for k in unseen[first : first + 10_000]]
+            for new_ids, new_sizes in self._encoded(part):
+                ids.append(new_ids)
+                sizes.append(new_sizes)
+            self._numbers.update(zip(part, range(len(self._numbers), len(self._numbers) + len(part))))
+        found[unseen] = np.arange(len(self._sizes), len(self._sizes) + len(unseen))
+        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
         return found
 
-    def _word_tables(self, texts: pa.Array):
-        words = split_words(texts)
-        ids = self._word_ids(words.vocabulary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        return words, ids, sizes
+    def _encoded(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and sizes of ``words``, of which many are encoded at once with a separator after each."""
+        groups = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        joined = [f" {SEPARATOR} ".join([*group, ""]) for group in groups]
+        for group, coded in zip(groups, self._library.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(coded.ids, np.uint32)
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(group):
+                yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+            else:
+                # Some word holds the separator itself.
+                apart = [self.encode(word) for word in group]
+                yield np.array(list(chain.from_iterable(apart)), np.uint32), np.array(list(map(len, apart)), np.int64)
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; a null text has none."""
         if not self.by_word:
             return np.diff(self.ids(texts)[1])
-        words, _, sizes = self._word_tables(texts)
-        return np.diff(np.concatenate(([0], np.cumsum(sizes[words.codes])))[words.starts])
+        words = split_words(texts)
+        numbers = self._numbered(words.vocabulary.to_pylist())
+        return totals(self._sizes[numbers][words.codes], words.starts)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where those of each text start (one more entry than texts)."""
@@ -109,13 +125,13 @@ class Encoder:
                 coded = [c.ids for c in self._library.encode_batch_fast(plain, add_special_tokens=False)]
             starts = np.concatenate(([0], np.cumsum([len(c) for c in coded], dtype=np.int64)))
             return np.fromiter((i for c in coded for i in c), np.uint32, int(starts[-1])), starts
-        words, ids, sizes = self._word_tables(texts)
-        known = np.frombuffer(b"".join(ids), np.uint32)
-        known_starts = np.concatenate(([0], np.cumsum(sizes)))
-        lengths = sizes[words.codes]
+        words = split_words(texts)
+        numbers = self._numbered(words.vocabulary.to_pylist())
+        lengths = self._sizes[numbers][words.codes]
         ends = np.concatenate(([0], np.cumsum(lengths)))
-        taken = np.repeat(known_starts[words.codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        return known[taken], ends[words.starts]
+        first = (np.cumsum(self._sizes) - self._sizes)[numbers][words.codes]
+        taken = np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])
+        return self._ids[taken], ends[words.starts]
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,18 @@ def test_spliced_chunks_encode_like_the_whole(name):
         assert [i for part in long_text_ids(coder, text, 400, 20) for i in part] == coder.encode(text)
 
 
+def test_words_encoded_together_equal_whole_texts():
+    # Made-up strings, with separators and special tokens inside words and marks that combine.
+    draw = random.Random(3)
+    parts = [*"abZ~'s9.,<|>é漢\u0338Σςİ \n\t\x1c  ", "<|endoftext|>", "~~", " ~ ", "'re"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    coder = Encoder(TOKENIZER)
+    ids, starts = coder.ids(pa.array(texts))
+    whole = [coder.encode(text) for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == whole
+    assert coder.counts(pa.array(texts)).tolist() == [len(w) for w in whole]
+
+
 def test_packing_places_every_token_once(docs):
     coder = Encoder(TOKENIZER)
     pieces = rows_of(pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), TOKENIZER, 64, pieces_per_partition=40))
