@@ -3,10 +3,12 @@
 Lines are hashed, and a chunk of lines ends where the rolling hash over
 neighbouring line hashes is less than on either side.  A boundary depends only
 on the lines beside it, so a passage is cut alike wherever it stands, whatever
-precedes it; chunks have two lines at least and three on average.  A line of
-``min_words`` words or more is always a chunk by itself.  Chunks are then
-compared by their bytes over the whole corpus, and of each that repeats only
-one stays: that in the document with the least id, where it first occurs.
+precedes it; chunks of short lines have three lines on average.  A line of
+``LINE_WORDS`` words or more is always a chunk by itself.  Chunks are then
+compared by their bytes over the whole corpus.  Of each repeated chunk of
+several lines, and of neighbouring repeated chunks with ``min_words`` words
+together, only one copy stays: that in the document with the least id, where it
+first occurs.  A line that repeats alone, such as a heading, is left.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 
-MIN_WORDS = 50
+#: Short lines at a passage's edges may fall into chunks with lines beside it, so
+#: this is somewhat less than the 50 words of a passage that must not be missed.
+MIN_WORDS = 40
+LINE_WORDS = 8
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,15 +31,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def chunks(text: Column, min_words: int = MIN_WORDS) -> Column:
-    """The text as array<struct<text, whole>>; joined by line feeds the chunk texts give the text again.
+def chunks(text: Column) -> Column:
+    """The text as array<struct<text, several>>; joined by line feeds the chunk texts give the text again.
 
-    ``whole`` tells whether a chunk is large enough to be removed: several
-    lines, or one of ``min_words`` words.
+    ``several`` tells whether a chunk has more than one line.
     """
 
     def is_long(line: Column) -> Column:
-        return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= min_words - 1
+        return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LINE_WORDS - 1
 
     def rolling(hashes: Column) -> Column:
         return F.transform(hashes, lambda h, i: F.shiftleft(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1).bitwiseXOR(h))
@@ -49,12 +53,12 @@ def chunks(text: Column, min_words: int = MIN_WORDS) -> Column:
             return F.get(roll, i + 1).isNull() | F.get(long, i) | F.get(long, i + 1) | least
 
         ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
-        return _let(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, long, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end)))
+        return _let(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end)))
 
-    def chunk(lines: Column, long: Column, first: Column, last: Column) -> Column:
+    def chunk(lines: Column, first: Column, last: Column) -> Column:
         return F.struct(
             F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("text"),
-            ((last > first) | F.get(long, first)).alias("whole"),
+            (last > first).alias("several"),
         )
 
     return _let(F.split(text, "\n", -1), cut)
@@ -72,8 +76,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
     found = (
-        rows.select("id", "mark", F.explode(chunks(F.col("text"), min_words)).alias("chunk"))
-        .where(F.col("chunk.whole"))
+        rows.select("id", "mark", F.explode(chunks(F.col("text"))).alias("chunk"))
         .select("id", "mark", F.col("chunk.text").alias("chunk"))
         .where(F.col("chunk").rlike(r"\S"))
     )
@@ -90,18 +93,32 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
     def left(all_chunks: Column) -> Column:
-        digests = F.transform(all_chunks, lambda c: F.when(c["whole"], F.sha2(c["text"], 256)).otherwise(""))
-        return _let(
-            digests,
-            lambda d: F.filter(
-                all_chunks,
-                lambda c, k: ~F.array_contains("elsewhere", F.get(d, k)) & ~(F.array_contains("here", F.get(d, k)) & (F.array_position(d, F.get(d, k)) <= k)),
-            ),
-        )
+        digests = F.transform(all_chunks, lambda c: F.sha2(c["text"], 256))
+        return _let(digests, lambda d: _let(F.transform(all_chunks, lambda c, k: state(c, d, k)), without_passages))
+
+    def state(chunk: Column, digests: Column, k: Column) -> Column:
+        digest = F.get(digests, k)
+        again = F.array_contains("here", digest) & (F.array_position(digests, digest) <= k)
+        words = F.regexp_count(chunk["text"], F.lit(r"\S+"))
+        return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), words.alias("words"), (F.array_contains("elsewhere", digest) | again).alias("repeats"))
+
+    def without_passages(states: Column) -> Column:
+        # Each run of repeated chunks, blank ones between them included, ends at a chunk that stays or at the text's end.
+        stops = F.filter(F.sequence(F.lit(0), F.size(states)), lambda k: ~F.coalesce(F.get(states, k)["repeats"] | (F.get(states, k)["words"] == 0), F.lit(False)))
+
+        def rest(run: Column) -> Column:
+            words = F.aggregate(run, F.lit(0), lambda n, c: n + c["words"])
+            return _let(words, lambda n: F.filter(run, lambda c: (n < min_words) & ~(c["several"] & c["repeats"])))
+
+        def between(end: Column, k: Column, ends: Column) -> Column:
+            first = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
+            return F.concat(rest(F.slice(states, first + 1, end - first)), F.slice(states, end + 1, 1))
+
+        return _let(stops, lambda ends: F.flatten(F.transform(ends, lambda end, k: between(end, k, ends))))
 
     joined = rows.join(losses, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("mark") == F.col("in_mark")), "left")
     cleaned = _let(
-        chunks(F.col("text"), min_words),
+        chunks(F.col("text")),
         lambda c: _let(left(c), lambda kept: F.struct(F.array_join(F.transform(kept, lambda x: x["text"]), "\n").alias("text"), (F.size(c) - F.size(kept)).alias("removed"))),
     )
     joined = joined.withColumn("cleaned", F.when(F.col("elsewhere").isNotNull(), cleaned))

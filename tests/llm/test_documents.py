@@ -143,10 +143,22 @@ def test_repeated_passages_stay_once(spark):
     found = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, removed_chunks long")).collect()}
     assert found[0].text == texts[0] and found[10].text is None and found[11].text == "" and found[12].text == prose(99, 5)
     for k in range(1, 6):
-        # What stands only here stays; the long line goes, and of the passage all but lines at its ends.
+        # What stands only here stays; the long line and the passage go.
         assert all(prose(n + k, 9) in found[k].text for n in (50, 70, 90))
         assert long_line not in found[k].text and found[k].removed_chunks > 1
-        assert sum(line in found[k].text for line in passage.split("\n")) <= 6
+        assert not any(line in found[k].text for line in passage.split("\n"))
+
+
+def test_passages_of_few_lines_go_and_repeated_headings_stay(spark):
+    heading = prose(1, 10)
+    passage = f"{prose(2, 30)}\n\n{prose(3, 30)}"
+    own = [prose(10 + k, 20) for k in range(8)]
+    texts = [f"{heading}\n{own[k]}\n{passage}\n{own[k + 4]}" for k in range(4)]
+    texts.append(passage)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(table).collect()}
+    assert found[0] == texts[0] and found[4] == ""
+    assert all(found[k] == f"{heading}\n{own[k]}\n{own[k + 4]}" for k in range(1, 4))
 
 
 def test_near_duplicates_match_all_pairs(spark):
