@@ -94,14 +94,15 @@ def schema_drift_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, removed or retyped between consecutive crawls of each table.
 
     Tables of the report that are registered in this session's catalog gain
-    the latest crawl's new columns; type changes and removals, which would
+    the latest crawl's new columns, and views that select all their columns
+    are recreated; type changes and removals, which would
     re-register a table over files written with the old types, are only
     logged here.
     """
     columns = read_table(spark, tables_dir, "catalog_columns")
     for (database, table), cols in latest_columns(columns).items():
         if spark.catalog.tableExists(f"{database}.{table}"):
-            outcome = cat.apply_schema_drift(spark, database, table, cols, allow_reregister=False)
+            outcome = cat.apply_schema_drift(spark, database, table, cols, cat.star_views(spark, database, table), allow_reregister=False)
             log.info("%s.%s: %s", database, table, outcome)
     return crawl.column_drift(columns)
 

@@ -6,6 +6,7 @@ Names are always quoted as identifiers, never spliced as free SQL text.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,21 @@ def _partition_columns(spark: SparkSession, database: str, table: str) -> list[s
     return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
+def star_views(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]]:
+    """Views of ``database`` that select all columns of ``table``, or of such a view, as (name, SELECT text), bases first."""
+    texts = {}
+    for row in spark.sql(f"SHOW VIEWS IN {quote_ident(database)}").where("NOT isTemporary").collect():
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, row.viewName)}").where("col_name = 'View Text'")
+        texts[row.viewName] = described.first().data_type
+    bases, found = [table], []
+    for base in bases:
+        selects = re.compile(rf"\s*SELECT\s+\*\s+FROM\s+`?{re.escape(database)}`?\.`?{re.escape(base)}`?(\s|$)", re.IGNORECASE)
+        here = [(view, text) for view, text in texts.items() if view not in bases and selects.match(text)]
+        found += here
+        bases += [view for view, _ in here]
+    return found
+
+
 def apply_schema_drift(
     spark: SparkSession,
     database: str,

@@ -12,10 +12,12 @@ from .. import workspace
 from ..functions.entities import analytics_entities
 from ..functions.json import is_blank, parse_declared
 from ..operators import runlog
+from ..plans.ingest import run_records
 from ..schemas import TRUSTED_SCHEMA
 from ..sources import api
 from ..sources.landing import typed_json_scan
-from ..sources.landing_files import write_pages
+from ..sources.landing_files import read_pages, write_pages
+from ..sources.tables import read_table
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -26,18 +28,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if workspace.exists(spark, path) and _is_dir(path):
+    if workspace.is_folder(spark, path):
         return spark.readStream.schema(schema).parquet(path)
     return reader.parquet(tables_dir)
 
 
-def _is_dir(path: str) -> bool:
-    import os
-
-    local = workspace.local_path(path)
-    return local is None or os.path.isdir(local)
-
-
 def run_to_completion(writer, checkpoint: str, start: Callable) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -197,57 +192,47 @@ def ingest_pages_stream(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     """Land each run's records once its stop page is known.
 
     Every micro-batch appends its fetch attempts to a responses table
-    partitioned by run (idempotent per batch id), then re-evaluates only the
-    runs it touched, reading their responses by partition.  Runs that are
-    complete and not yet emitted are written to landing (one folder per run,
-    overwritten on replay) and recorded in an emitted-runs log, so a restart
-    neither repeats nor loses a run.
+    partitioned by run, then judges the runs it touched anew, reading their
+    responses by partition.  Records of complete runs go to the batch's own
+    landing folder, and the runs judged are listed beside it: the last batch
+    that lists a run holds its records, so an attempt that arrives late
+    replaces what was landed before.  A replayed batch overwrites its folders,
+    so a restart neither repeats nor loses a run.
     """
-    responses = f"{root}/responses"
-    landing_path = f"{root}/landing/products"
-    emitted_log = f"{root}/_emitted_runs"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{responses}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/responses/batch_id={batch_id}")
         touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
         if not touched:
             return
-        done = set()
-        if workspace.exists(spark, emitted_log):
-            done = {r["run_id"] for r in spark.read.parquet(emitted_log).collect()}
-        todo = [r for r in touched if r not in done]
-        if not todo:
-            return
-        seen = spark.read.parquet(responses).where(F.col("run_id").isin(todo)).drop("batch_id")
+        seen = spark.read.parquet(f"{root}/responses").where(F.col("run_id").isin(touched)).drop("batch_id")
         counted = api.page_counts(seen, runs)
-        outcomes = api.run_outcomes(counted, runs).where(F.col("status") == "ok")
-        from ..plans.ingest import run_records
-
-        records = run_records(counted, outcomes, runs, "stop")
-        complete = [r["run_id"] for r in outcomes.select("run_id").collect()]
-        if not complete:
-            return
-        write_pages(records.where(F.col("run_id").isin(complete)), landing_path, ("run_id", "page_no"), "pages")
-        spark.createDataFrame([(r,) for r in complete], "run_id bigint").write.mode("append").parquet(emitted_log)
+        records = run_records(counted, api.run_outcomes(counted, runs), runs, "stop")
+        if not records.isEmpty():
+            write_pages(records, f"{root}/landing/products/batch_id={batch_id}", ("run_id", "page_no"), "all")
+        judged = spark.createDataFrame([(r,) for r in touched], "run_id bigint")
+        judged.write.mode("overwrite").parquet(f"{root}/judged_runs/batch_id={batch_id}")
 
     writer = pages.writeStream.foreachBatch(process)
     run_to_completion(writer, f"{root}/_checkpoints/pages", lambda w: w.start())
 
 
-def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..sources.landing_files import read_pages as read_landing
-    from ..sources.tables import read_table
+def read_ingested_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The records that ``ingest_pages_stream`` landed, each run's from the last batch that judged it."""
+    if not workspace.exists(spark, f"{root}/landing/products"):
+        return spark.createDataFrame([], "run_id bigint, page_no int, line_no int, record_json string")
+    last = spark.read.parquet(f"{root}/judged_runs").groupBy("run_id").agg(F.max("batch_id").cast("bigint").alias("batch_id"))
+    landed = read_pages(spark, f"{root}/landing/products", ("batch_id", "run_id", "page_no"))
+    return landed.join(last, ["run_id", "batch_id"]).select("run_id", "page_no", "line_no", "record_json")
+
 
+def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = workspace.job_dir(spark, "stream_pages")
     runs = read_table(spark, tables_dir, "ingest_runs")
     ingest_pages_stream(spark, table_stream(spark, tables_dir, "api_pages"), runs, root)
-    path = f"{root}/landing/products"
-    if not workspace.exists(spark, path):
-        return spark.createDataFrame([], "run_id bigint, page_no int, position int, sku bigint, record_json string")
-    back = read_landing(spark, path, ("run_id", "page_no"))
-    return back.select(
-        F.col("run_id").cast("long"),
-        F.col("page_no").cast("int"),
+    return read_ingested_pages(spark, root).select(
+        "run_id",
+        "page_no",
         (F.col("line_no") - 1).cast("int").alias("position"),
         api.record_sku(F.col("record_json")).alias("sku"),
         "record_json",
@@ -256,6 +241,4 @@ def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_state_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch answer of the run-state stream (for checking the stream against)."""
-    from ..sources.tables import read_table
-
     return runlog.latest_state(runlog.dedupe_events(read_table(spark, tables_dir, "run_log")))

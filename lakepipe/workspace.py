@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,14 +54,23 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def materialize(spark: SparkSession, df, name: str = "stage"):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -72,6 +82,18 @@ def materialize(spark: SparkSession, df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_copy(spark: SparkSession, df, name: str = "stage"):
+    """Like ``materialize``, for results that are not read after the ``with`` block: the copy then goes."""
+    path = job_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, hpath = _file_system(spark, path)
+        fs.delete(hpath, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``lakepipe`` importable in the executors' Python workers.
 

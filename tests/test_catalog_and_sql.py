@@ -112,6 +112,12 @@ def test_report_side_drift_only_adds_columns(spark, scratch):
     # Column names as a crawler lists them: lower-cased, one retyped, one new.
     crawled = [(f.name.lower(), "string" if f.name == "regularPrice" else f.dataType.simpleString())
                for f in TRUSTED_SCHEMA.fields if f.name != "type"] + [("customerreviewcount", "bigint")]
-    assert cat.apply_schema_drift(spark, "drift_safe_db", "products", crawled, allow_reregister=False) == "added"
+    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.every AS SELECT * FROM drift_safe_db.products")
+    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.again AS SELECT * FROM `drift_safe_db`.`every` WHERE sku = 1")
+    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.skus AS SELECT sku FROM drift_safe_db.products")
+    views = cat.star_views(spark, "drift_safe_db", "products")
+    assert [name for name, _ in views] == ["every", "again"]
+    assert cat.apply_schema_drift(spark, "drift_safe_db", "products", crawled, views, allow_reregister=False) == "added"
+    assert "customerreviewcount" in spark.table("drift_safe_db.again").columns
     row = spark.table("drift_safe_db.products").first()
     assert row["regularPrice"] == 2.5 and row["customerreviewcount"] is None

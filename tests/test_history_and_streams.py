@@ -121,13 +121,16 @@ def test_page_stream_emits_each_run_once_its_stop_is_known(spark, scratch):
     spark.createDataFrame([page(1, 2), page(2, 1)], schema).write.mode("append").parquet(src)
     root = f"{scratch}/ingest"
     jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
-    landing = f"{root}/landing/products"
-    from lakepipe import workspace
-    from lakepipe.sources.landing_files import read_pages
-
-    assert not workspace.exists(spark, landing) or read_pages(spark, landing, ("run_id", "page_no")).count() == 0
+    assert jobs.read_ingested_pages(spark, root).count() == 0
     spark.createDataFrame([page(3, 0)], schema).write.mode("append").parquet(src)
     jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
     jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
-    got = sorted((r["page_no"], r["line_no"]) for r in read_pages(spark, landing, ("run_id", "page_no")).collect())
-    assert got == [(1, 1), (1, 2), (2, 1)]
+
+    def landed():
+        return sorted((r["page_no"], r["line_no"]) for r in jobs.read_ingested_pages(spark, root).collect())
+
+    assert landed() == [(1, 1), (1, 2), (2, 1)]
+    # A later attempt finds page 2 empty, so the feed stops there.
+    spark.createDataFrame([(9, 1, 2, 2, t + timedelta(hours=1), 200, '{"products": []}')], schema).write.mode("append").parquet(src)
+    jobs.ingest_pages_stream(spark, spark.readStream.schema(schema).parquet(src), runs, root)
+    assert landed() == [(1, 1), (1, 2)]
