@@ -25,9 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out passages that stay in another document; documents of which nothing is left go."""
-    left = line_chunks.remove_repeated_chunks(docs)
-    return _documents(left.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S")))
+    """Take out passages that stay in another document; documents that keep under a fifth of their text are copies and go."""
+    left = line_chunks.remove_repeated_chunks(docs.withColumn("n_chars", F.length("text")))
+    enough = F.col("text").rlike(r"\S") & (F.length("text") * 5 >= F.col("n_chars"))
+    return _documents(left.where((F.col("removed_chunks") == 0) | enough))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakepipe.llm.encoding import Encoder
 from lakepipe.llm.exact import exact_duplicates
 from lakepipe.llm.line_chunks import remove_repeated_chunks
@@ -161,6 +162,15 @@ def test_passages_of_few_lines_go_and_repeated_headings_stay(spark):
     assert all(found[k] == f"{heading}\n{own[k]}\n{own[k + 4]}" for k in range(1, 4))
 
 
+def test_documents_left_with_little_of_their_own_are_copies(spark):
+    lines = [prose(k, 20) for k in range(10)]
+    own = prose(30, 40)
+    texts = ["\n".join(lines), "\n".join([*lines[:9], prose(40, 20)]), "\n".join([*lines[:5], own]), own[:30], None]
+    table = spark.createDataFrame([(k, t, "en", "a", 0) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, table, "").collect()}
+    assert found == {0: texts[0], 2: own, 3: own[:30], 4: None}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     draw = random.Random(3)
     texts = []
