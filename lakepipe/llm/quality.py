@@ -2,7 +2,7 @@
 
 A line is bad if it is navigation (many of its words are separators), noise
 (symbols on many of its words), shouting (mostly upper case), boilerplate
-such as licence and cookie notices, or long without any sentence that ends.  Documents that are very short or mostly repeat themselves are rejected
+such as a short licence or cookie notice, or long without any sentence that ends.  Documents that are very short or mostly repeat themselves are rejected
 whatever their lines are like.
 """
 
@@ -22,10 +22,13 @@ from .text_batches import owners, slices, split_words, totals, windows
 
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|»›•·]"
+#: Whole words only; RE2's word boundary knows no letters but ASCII ones.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licen[sc]ed under|copyright|cookie|privacy policy|terms of (use|service)"
-    r"|(enable|requires) javascript|sign up|subscribe|click here|share (this|on)|lorem ipsum"
+    r"(?i)(^|[^\p{L}\p{N}_])(all rights reserved|licen[sc]ed under|copyright(s|ed)?|cookies?|privacy policy|terms of (use|services?)"
+    r"|(enable|requires) javascript|sign up|subscribe(d|rs?)?|click here|share (this|on)|lorem ipsum)($|[^\p{L}\p{N}_])"
 )
+#: Notices are short; a longer line with such words is text about something.
+NOTICE_WORDS = 20
 #: A full stop or the like, maybe within quotes or brackets, before white space or the line's end.
 SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*(\s|$)"
 MIN_WORDS = 50
@@ -51,7 +54,7 @@ def bad_lines(lines: pa.Array) -> np.ndarray:
     navigation = _per_line(lines, SEPARATORS) * 5 >= n_words
     noise = _per_line(lines, rf"{SYMBOLS}+") * 5 >= n_words
     shouting = (_per_line(lines, r"\p{Lu}") * 2 > letters) & (n_words >= 3)
-    boilerplate = _flags(pc.match_substring_regex(lines, BOILERPLATE))
+    boilerplate = _flags(pc.match_substring_regex(lines, BOILERPLATE)) & (n_words <= NOTICE_WORDS)
     unfinished = ~_flags(pc.match_substring_regex(lines, SENTENCE_END)) & (n_words >= SENTENCE_WORDS)
     return (n_words > 0) & (navigation | noise | shouting | boilerplate | unfinished)
 

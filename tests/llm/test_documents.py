@@ -136,6 +136,16 @@ def test_quality_measures(docs):
     assert clean_documents(docs).columns == docs.columns
 
 
+def test_notices_are_short_lines_with_whole_phrases(spark):
+    # Made-up lines: a phrase inside other words, a paragraph that mentions cookies, and real notices.
+    words = prose(7, 60)
+    inside = f"aoneshare onealy {prose(8, 6)}"
+    paragraph = f"The cookie recipe says {prose(9, 70)}"
+    texts = [f"{words}\n{inside}", paragraph, f"{words}\nWe use cookies.\nCopyright 2020 by us.\nShare this!"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in clean_documents(table).collect()} == {0: texts[0], 1: paragraph, 2: words}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(prose(k, 12) for k in range(20, 32))
     long_line = prose(40, 60)
