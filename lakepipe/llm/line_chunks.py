@@ -4,11 +4,13 @@ Lines are hashed, and a chunk of lines ends where the rolling hash over
 neighbouring line hashes is less than on either side.  A boundary depends only
 on the lines beside it, so a passage is cut alike wherever it stands, whatever
 precedes it; chunks of short lines have three lines on average.  A line of
-``LINE_WORDS`` words or more is always a chunk by itself.  Chunks are then
-compared by their bytes over the whole corpus.  Of each repeated chunk of
+``LINE_WORDS`` words or more never shares a chunk with others and is cut after
+each sentence, so that passages which begin or end within a line are found too.
+Chunks are then compared over the whole corpus by their bytes, without white
+space before them.  Of each repeated chunk of
 several lines, and of neighbouring repeated chunks with ``min_words`` words
 together, only one copy stays: that in the document with the least id, where it
-first occurs.  A line that repeats alone, such as a heading, is left.
+first occurs.  A line or sentence that repeats alone, such as a heading, is left.
 """
 
 from __future__ import annotations
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 
-#: Short lines at a passage's edges may fall into chunks with lines beside it, so
+#: Short lines and parts of sentences at a passage's edges may fall into chunks with text beside it, so
 #: this is somewhat less than the 50 words of a passage that must not be missed.
 MIN_WORDS = 40
 LINE_WORDS = 8
+#: The place before white space that follows a sentence's last mark, maybe with quotes or brackets after the mark.
+SENTENCE_EDGE = r"(?=\s)(?<=[.!?…:;][\"'”’»)\]]{0,2})"
+WHITE = " \t\r\n"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,9 +37,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """The text as array<struct<text, several>>; joined by line feeds the chunk texts give the text again.
+    """The text as array<struct<text, several>>; joined, the chunk texts give the text again.
 
-    ``several`` tells whether a chunk has more than one line.
+    Each chunk begins with the white space that parts it from the one before.
+    ``several`` tells whether a chunk has more than one line, blank ones before the first not counted.
     """
 
     def is_long(line: Column) -> Column:
@@ -53,18 +59,26 @@ def chunks(text: Column) -> Column:
             return F.get(roll, i + 1).isNull() | F.get(long, i) | F.get(long, i + 1) | least
 
         ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
-        return _let(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end)))
+        return _let(ends, lambda e: F.flatten(F.transform(e, lambda end, k: pieces(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end))))
 
-    def chunk(lines: Column, first: Column, last: Column) -> Column:
-        return F.struct(
-            F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("text"),
-            (last > first).alias("several"),
-        )
+    def pieces(lines: Column, first: Column, last: Column) -> Column:
+        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
+        parts = F.when(last > first, F.array(text)).otherwise(F.split(text, SENTENCE_EDGE, -1))
+        return F.transform(parts, lambda part: F.struct(part.alias("text"), F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n")).alias("several")))
 
     return _let(F.split(text, "\n", -1), cut)
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def _content(chunk: Column) -> Column:
+    """What chunks are compared by."""
+    return F.ltrim(chunk["text"], F.lit(WHITE))
+
+
+def _digest(content: Column) -> Column:
+    return F.left(F.sha2(content, 256), F.lit(32))
+
+
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, with_keeps: bool = False) -> DataFrame:
     """``docs`` with repeated chunks taken out of the text, and ``removed_chunks``, how many each row lost.
 
     A null text stays null and an empty one empty.  A text may become empty,
@@ -72,55 +86,73 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     treated alike, so each keeps what the first keeps.  Chunks of white space
     never count as repeated.  Other columns pass through, but for one named
     ``removed_chunks``, which is replaced.  An empty table stays empty.
+    ``with_keeps`` adds ``keeps_repeated``: whether a row that lost chunks is
+    the one in which some other repeated chunk stays.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
-    found = (
-        rows.select("id", "mark", F.explode(chunks(F.col("text"))).alias("chunk"))
-        .select("id", "mark", F.col("chunk.text").alias("chunk"))
-        .where(F.col("chunk").rlike(r"\S"))
-    )
+    found = rows.select("id", F.explode(F.transform(chunks(F.col("text")), _content)).alias("chunk")).where(F.col("chunk").rlike(r"\S"))
     # Grouping by the chunk itself compares bytes; its digest then only addresses the group.
     repeated = found.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    repeated = repeated.select(F.sha2("chunk", 256).alias("digest"), "keeper")
-    repeated = repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"), F.count("*").alias("texts")).where("texts = 1").drop("texts")
+    facts = F.struct("keeper", F.regexp_count("chunk", F.lit(r"\S+")).alias("words"), F.contains("chunk", F.lit("\n")).alias("several"))
+    repeated = repeated.select(_digest(F.col("chunk")).alias("digest"), facts.alias("facts"))
+    repeated = repeated.groupBy("digest").agg(F.min("facts").alias("facts"), F.count("*").alias("texts")).where("texts = 1").select("digest", "facts.*")
     repeated = workspace.materialize(spark, repeated, "repeated_chunks")
 
-    places = found.select("id", "mark", F.sha2("chunk", 256).alias("digest")).distinct().join(repeated, "digest")
+    digests_of = F.transform(chunks(F.col("text")), lambda c: _digest(_content(c)))
+    places = rows.select("id", "mark", F.explode(digests_of).alias("digest")).join(repeated, "digest")
     is_keeper = F.col("id").eqNullSafe(F.col("keeper"))
     losses = places.groupBy(F.col("id").alias("in_id"), F.col("mark").alias("in_mark")).agg(
-        F.collect_list(F.when(~is_keeper, F.col("digest"))).alias("elsewhere"), F.collect_list(F.when(is_keeper, F.col("digest"))).alias("here")
+        F.collect_set(F.when(~is_keeper, F.col("digest"))).alias("elsewhere"),
+        F.collect_set(F.when(is_keeper, F.col("digest"))).alias("here"),
+        F.sum("words").alias("in_repeats"),
+        F.max("several").alias("any_several"),
     )
+    # Texts with only a few repeated words lose nothing.
+    losses = losses.where(F.col("any_several") | (F.col("in_repeats") >= min_words)).drop("in_repeats", "any_several")
 
     def left(all_chunks: Column) -> Column:
-        digests = F.transform(all_chunks, lambda c: F.sha2(c["text"], 256))
+        digests = F.transform(all_chunks, lambda c: _digest(_content(c)))
         return _let(digests, lambda d: _let(F.transform(all_chunks, lambda c, k: state(c, d, k)), without_passages))
 
     def state(chunk: Column, digests: Column, k: Column) -> Column:
         digest = F.get(digests, k)
         again = F.array_contains("here", digest) & (F.array_position(digests, digest) <= k)
         words = F.regexp_count(chunk["text"], F.lit(r"\S+"))
-        return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), words.alias("words"), (F.array_contains("elsewhere", digest) | again).alias("repeats"))
+        return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), (k == 0).alias("first"), words.alias("words"), (F.array_contains("elsewhere", digest) | again).alias("repeats"))
 
     def without_passages(states: Column) -> Column:
         # Each run of repeated chunks, blank ones between them included, ends at a chunk that stays or at the text's end.
         stops = F.filter(F.sequence(F.lit(0), F.size(states)), lambda k: ~F.coalesce(F.get(states, k)["repeats"] | (F.get(states, k)["words"] == 0), F.lit(False)))
 
-        def rest(run: Column) -> Column:
+        def rest(run: Column, stop: Column) -> Column:
             words = F.aggregate(run, F.lit(0), lambda n, c: n + c["words"])
-            return _let(words, lambda n: F.filter(run, lambda c: (n < min_words) & ~(c["several"] & c["repeats"])))
+            few = F.concat(F.filter(run, lambda c: ~(c["several"] & c["repeats"])), stop)
+            return _let(words, lambda n: F.when(n < min_words, few).otherwise(F.transform(stop, lambda c: after(F.get(run, F.lit(0)), c))))
+
+        def after(gone: Column, chunk: Column) -> Column:
+            # What follows a passage on its last line begins a line if the passage did.
+            begins = gone["text"].startswith("\n") & ~chunk["text"].startswith("\n")
+            return chunk.withField("text", F.when(begins, F.concat(F.lit("\n"), F.ltrim(chunk["text"]))).otherwise(chunk["text"]))
 
         def between(end: Column, k: Column, ends: Column) -> Column:
             first = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-            return F.concat(rest(F.slice(states, first + 1, end - first)), F.slice(states, end + 1, 1))
+            return rest(F.slice(states, first + 1, end - first), F.slice(states, end + 1, 1))
 
         return _let(stops, lambda ends: F.flatten(F.transform(ends, lambda end, k: between(end, k, ends))))
 
     joined = rows.join(losses, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("mark") == F.col("in_mark")), "left")
+
+    def text_of(kept: Column) -> Column:
+        text = F.array_join(F.transform(kept, lambda x: x["text"]), "")
+        return F.when(F.get(kept, F.lit(0))["first"], text).otherwise(F.regexp_replace(text, r"^(\n|[^\S\n]+)", ""))
+
     cleaned = _let(
         chunks(F.col("text")),
-        lambda c: _let(left(c), lambda kept: F.struct(F.array_join(F.transform(kept, lambda x: x["text"]), "\n").alias("text"), (F.size(c) - F.size(kept)).alias("removed"))),
+        lambda c: _let(left(c), lambda kept: F.struct(text_of(kept).alias("text"), (F.size(c) - F.size(kept)).alias("removed"))),
     )
     joined = joined.withColumn("cleaned", F.when(F.col("elsewhere").isNotNull(), cleaned))
     changed = F.col("row").withField(text_col, F.coalesce("cleaned.text", "text")).withField("removed_chunks", F.coalesce("cleaned.removed", F.lit(0)))
+    if with_keeps:
+        changed = changed.withField("keeps_repeated", F.coalesce(F.size("here") > 0, F.lit(False)))
     return joined.select(changed.alias("row")).select("row.*")

@@ -172,6 +172,16 @@ def test_passages_of_few_lines_go_and_repeated_headings_stay(spark):
     assert all(found[k] == f"{heading}\n{own[k]}\n{own[k + 4]}" for k in range(1, 4))
 
 
+def test_passages_within_lines_go(spark):
+    passage = " ".join(prose(k, 12) for k in range(5))
+    own = [prose(10 + k, 20) for k in range(12)]
+    common = prose(60, 9)
+    texts = [f"{own[0]}\n{own[1]} {passage} {own[2]}\n{common} {own[3]}", f"{own[4]}  {passage}\n{own[5]} {common}", f"{own[6]}\n{passage} {own[7]}", f"{passage} {own[8]}\n", f"{own[9]} {common} {own[10]}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(table).collect()}
+    assert found == {0: texts[0], 1: f"{own[4]}\n{own[5]} {common}", 2: f"{own[6]}\n{own[7]}", 3: f"{own[8]}\n", 4: texts[4]}
+
+
 def test_documents_left_with_little_of_their_own_are_copies(spark):
     lines = [prose(k, 20) for k in range(10)]
     own = prose(30, 40)
