@@ -250,6 +250,18 @@ def test_mixing_meets_weights_and_passes_shortages_to_siblings(spark):
     assert mixed and {r["epoch"] for r in mixed} == {0, 1}
 
 
+def test_long_documents_cost_no_source_its_share(spark):
+    sizes = {"a": [1000] * 10 + [10] * 40, "b": [10] * 1040, "c": [500] * 5}
+    texts = [("x" * 4 * n, s) for s in sizes for n in sizes[s]]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id long, text string, source string")
+    spent = Counter()
+    for r in mix_sources(table, ["source"], {}, 0.03).collect():
+        spent[r.source] += len(r.text) // 4
+    # No document of c fits into its third, so a and b have half of all each.
+    half = 0.03 * sum(map(sum, sizes.values())) / 2
+    assert set(spent) == {"a", "b"} and all(0 <= half - n < 10 for n in spent.values())
+
+
 @pytest.mark.parametrize(
     "apply",
     [
