@@ -13,6 +13,8 @@ from lakepipe import workspace
 from lakepipe.llm import jobs, line_chunks, mixing, near_duplicates, packing, quality
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Fewer words than this are no document, unless text that was taken out elsewhere stays only there.
+LEAST_WORDS = 25
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -25,10 +27,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out passages that stay in another document; documents that keep under a fifth of their text are copies and go."""
-    left = line_chunks.remove_repeated_chunks(docs.withColumn("n_chars", F.length("text")))
-    enough = F.col("text").rlike(r"\S") & (F.length("text") * 5 >= F.col("n_chars"))
-    return _documents(left.where((F.col("removed_chunks") == 0) | enough))
+    """Take out passages that stay in another document; of those that lose some, copies with next to nothing left go."""
+    left = line_chunks.remove_repeated_chunks(docs, with_keeps=True)
+    enough = F.regexp_count("text", F.lit(r"\S+")) >= LEAST_WORDS
+    return _documents(left.where((F.col("removed_chunks") == 0) | enough | F.col("keeps_repeated")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

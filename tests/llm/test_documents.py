@@ -191,6 +191,17 @@ def test_documents_left_with_little_of_their_own_are_copies(spark):
     assert found == {0: texts[0], 2: own, 3: own[:30], 4: None}
 
 
+def test_own_text_stays_however_much_is_shared(spark):
+    shared = [prose(k, 20) for k in range(30)]
+    own, short = prose(50, 60), "\n".join(prose(60 + k, 4) for k in range(3))
+    texts = ["\n".join(shared), "\n".join([*shared, own]), "\n".join([*shared, short]), f"{prose(70, 30)}\n{short}\n{prose(71, 30)}"]
+    table = spark.createDataFrame([(k, t, "en", "a", 0) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, table, "").collect()}
+    # Of the short lines, those taken out of the last document stay in the one before.
+    assert {k: found[k] for k in range(3)} == {0: texts[0], 1: own, 2: short}
+    assert len(found[3]) < len(texts[3])
+
+
 def test_near_duplicates_match_all_pairs(spark):
     draw = random.Random(3)
     texts = []
