@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 from ..sources.tables import read_table
-from . import chat, exact, line_chunks, mixing, near_duplicates, packing, quality, token_counts, url_filter, warc
+from . import chat, exact, language_crf, lexical_search, line_chunks, mixing, near_duplicates, packing, quality, token_counts, url_filter, warc
 
 #: Vocabulary file, in the folder that TOKENIZER_DIR names, and the length of a training sequence.
 TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +93,16 @@ def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document, and whether cleaning its lines leaves enough of it."""
     return quality.line_quality(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; those whose id's checksum 5 divides are held out from learning, to measure on."""
+    docs = read_table(spark, tables_dir, "documents")
+    docs = docs.select("doc_id", "text", "lang", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"))
+    model = language_crf.learn_languages(docs.where("not held_out"))
+    return language_crf.label_languages(docs.select("doc_id", "held_out", "text"), model)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
