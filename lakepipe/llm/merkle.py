@@ -26,6 +26,8 @@ from ..operators.joins import join_small
 
 LEVELS = 10
 BLOCK = 1 << LEVELS
+#: Nodes whose proofs, of a few kilobytes each, may be sent to every task.
+BROADCAST_NODES = 20_000
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -91,7 +93,7 @@ def _climb(nodes: DataFrame, most: int, above: Callable[[DataFrame], DataFrame]
     tops = _climb(workspace.materialize(nodes.sparkSession, tops, "block_tops"), math.ceil(most / BLOCK), above)
     kept = [c for c in tops.columns if c not in ("group", "pos", "n", "node", "block", "proof")]
     tops = workspace.materialize(nodes.sparkSession, tops.select("group", F.col("pos").alias("block"), F.col("proof").alias("higher"), *kept), "proofs_above")
-    joined = join_small(climbed.drop(*kept), tops, ["group", "block"])
+    joined = join_small(climbed.drop(*kept), tops, ["group", "block"], max_rows=BROADCAST_NODES)
     return joined.withColumn("proof", F.concat("proof", "higher")).drop("higher")
 
 
@@ -134,7 +136,7 @@ def dataset_manifest(
         roots = climbed.where("pos = 0").select(F.lit("").alias("group"), F.col("group").alias("member"), "node")
         roots = _numbered(workspace.materialize(spark, roots, "group_roots"), ["member"])
         roots = _climb(roots, _most(roots)).select(F.col("member").alias("group"), F.col("top").alias("root"), F.col("proof").alias("higher"))
-        joined = join_small(climbed, workspace.materialize(spark, roots, "group_proofs"), "group")
+        joined = join_small(climbed, workspace.materialize(spark, roots, "group_proofs"), "group", max_rows=BROADCAST_NODES)
         return joined.withColumn("proof", F.concat("proof", "higher")).drop("higher")
 
     found = _climb(leaves, _most(leaves), above_groups)

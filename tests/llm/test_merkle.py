@@ -39,6 +39,7 @@ def leaf(row, n_chars) -> str:
 def test_manifest_equals_a_tree_built_node_by_node(spark, monkeypatch, levels):
     monkeypatch.setattr(merkle, "LEVELS", levels)
     monkeypatch.setattr(merkle, "BLOCK", 1 << levels)
+    monkeypatch.setattr(merkle, "BROADCAST_NODES", 10 if levels == 1 else 1000)
     langs = ["en"] * 9 + ["", None, "é", None, "z"]
     rows = [(k * 7 % 41, f"text {k} é" if k % 5 else None, langs[k % len(langs)], "s" if k % 3 else None, k if k % 4 else None, "x", 1) for k in range(41)]
     rows += [rows[1], rows[1], (None, "", "en", None, None, None, None), (90, "", "only", "s", 3, None, None)]
