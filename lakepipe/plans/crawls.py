@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import workspace
@@ -22,6 +23,9 @@ from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Table property with the time and id of the last crawl whose columns were applied.
+APPLIED_CRAWL = "lakepipe.applied_crawl"
+
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lake_files")
@@ -77,33 +81,77 @@ def file_inventory_by_partition(spark: SparkSession, tables_dir: str) -> DataFra
     return crawl.inventory(_files(spark, tables_dir))
 
 
-def latest_columns(columns: DataFrame) -> dict[tuple[str, str], list[tuple[str, str]]]:
-    """The data columns of each table's latest crawl, in ordinal order (metadata)."""
-    cols = columns.where(~F.col("is_partition")).dropDuplicates(["crawl_id", "column_name"])
-    last = cols.groupBy("database_name", "table_name").agg(F.max(F.struct("crawled_at", "crawl_id")).alias("c"))
-    rows = cols.join(last, ["database_name", "table_name"]).where(F.col("crawl_id") == F.col("c.crawl_id")).select(
-        "database_name", "table_name", "ordinal", "column_name", "data_type"
-    ).collect()
-    out: dict[tuple[str, str], list[tuple[str, str]]] = {}
-    for r in sorted(rows, key=lambda r: (r["database_name"], r["table_name"], r["ordinal"])):
-        out.setdefault((r["database_name"], r["table_name"]), []).append((r["column_name"], r["data_type"]))
-    return out
+def crawled_schemas(columns: DataFrame) -> DataFrame:
+    """The crawls that changed a table's columns, with the columns as an array in order.
 
+    Names are in lower case; of those that differ only by case the one with
+    the lowest ordinal stays, then the first in text order.
+    """
+    table = ["database_name", "table_name", "crawled_at", "crawl_id"]
+    kind = F.lower(F.regexp_replace("data_type", r"\s+", ""))
+    column = F.struct("ordinal", "column_name", kind.alias("data_type"), "is_partition")
+    unique = columns.groupBy(*table, F.lower("column_name").alias("name")).agg(F.min(column).alias("column"))
+    listed = F.struct("column.ordinal", "name", "column.data_type", "column.is_partition")
+    crawls = unique.groupBy(*table).agg(F.sort_array(F.collect_list(listed)).alias("listed"))
+    crawls = crawls.withColumn("columns", F.transform("listed", lambda c: F.struct(c["name"].alias("name"), c["data_type"].alias("type"), c["is_partition"].alias("partitions"))))
+    before = F.lag("columns").over(Window.partitionBy("database_name", "table_name").orderBy("crawled_at", "crawl_id"))
+    return crawls.withColumn("before", before).where(~F.col("columns").eqNullSafe(F.col("before"))).select(*table, "columns")
+
+
+def sync_schemas(spark: SparkSession, columns: DataFrame) -> list[tuple[str, str, str, str, str]]:
+    """Apply every crawl's columns to the catalog, in crawl order; each table has a view ``reporting_<table>`` of all columns.
+
+    The last applied crawl is a property of the table, so a crawl is applied
+    once.  After a change, views that select all columns are recreated, those that
+    others select from first.  Returns (database, table, column, registered type,
+    type in the files) of columns that the files cannot be read with.
+    """
+    problems = []
+    changes = crawled_schemas(columns).orderBy("database_name", "table_name", "crawled_at", "crawl_id")
+    applied: dict[tuple[str, str], str] = {}
+    for crawl in changes.toLocalIterator():
+        database, table = crawl["database_name"], crawl["table_name"]
+        if (database, table) not in applied:
+            known = spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}")
+            applied[database, table] = cat.table_properties(spark, database, table).get(APPLIED_CRAWL, "") if known else ""
+        mark = f"{crawl['crawled_at'].isoformat(timespec='microseconds')} {crawl['crawl_id']:020d}"
+        if mark <= applied[database, table]:
+            continue
+        changed = cat.set_columns(spark, database, table, [tuple(c) for c in crawl["columns"]])
+        cat.set_table_properties(spark, database, table, {APPLIED_CRAWL: mark})
+        applied[database, table] = mark
+        views = cat.star_views(spark, database, table)
+        if f"reporting_{table}" not in [name for name, _ in views]:
+            views.insert(0, (f"reporting_{table}", f"SELECT * FROM {cat.qualified(database, table)}"))
+            changed = True
+        for name, text in views if changed else []:
+            try:
+                spark.sql(f"CREATE OR REPLACE VIEW {cat.qualified(database, name)} AS {text}")
+            except AnalysisException as error:
+                log.warning("view %s.%s stays as it is, since %s changed under it: %s", database, name, table, error.getCondition())
+    for database, table in applied:
+        for column, kind, in_files in cat.unreadable_columns(spark, database, table):
+            log.warning("%s.%s: files of %s hold %s and cannot be read as %s", database, table, column, in_files, kind)
+            problems.append((database, table, column, kind, in_files))
+    return problems
+
+
+def catalog_schema_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all crawls to the catalog; return the columns then registered for each table and its view."""
+    crawled = read_table(spark, tables_dir, "catalog_columns")
+    sync_schemas(spark, crawled)
+    rows = []
+    for database, table in crawled.select("database_name", "table_name").distinct().collect():
+        for name in (table, f"reporting_{table}"):
+            for column in spark.catalog.listColumns(f"{database}.{name}"):
+                rows.append((database, name.lower(), column.name.lower(), cat.plain_type(column.dataType), column.isPartition and name == table))
+    return spark.createDataFrame(rows, "database_name string, object_name string, column_name string, data_type string, is_partition boolean")
 
-def schema_drift_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns added, removed or retyped between consecutive crawls of each table.
 
-    Tables of the report that are registered in this session's catalog gain
-    the latest crawl's new columns, and views that select all their columns
-    are recreated; type changes and removals, which would
-    re-register a table over files written with the old types, are only
-    logged here.
-    """
+def schema_drift_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns added, removed or retyped between consecutive crawls of each table; the catalog gets the latest ones."""
     columns = read_table(spark, tables_dir, "catalog_columns")
-    for (database, table), cols in latest_columns(columns).items():
-        if spark.catalog.tableExists(f"{database}.{table}"):
-            outcome = cat.apply_schema_drift(spark, database, table, cols, cat.star_views(spark, database, table), allow_reregister=False)
-            log.info("%s.%s: %s", database, table, outcome)
+    sync_schemas(spark, columns)
     return crawl.column_drift(columns)
 
 
@@ -135,14 +183,9 @@ def register_landing(spark: SparkSession, lines: DataFrame, landing_path: str) -
     dated.write.mode("overwrite").partitionBy("ingest_date").text(landing_path)
     columns = infer_json_columns(lines.select("value"))
     cat.ensure_database(spark, LANDING_DATABASE)
-    name = cat.qualified(LANDING_DATABASE, PRODUCTS_TABLE)
     body = ", ".join(f"{cat.quote_ident(n)} {t}" for n, t in columns)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({body}, `ingest_date` string) USING json "
-        f"PARTITIONED BY (`ingest_date`) LOCATION {cat.sql_string(landing_path)}"
-    )
-    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    ddl = f"({body}, `ingest_date` string) USING json PARTITIONED BY (`ingest_date`) LOCATION {cat.sql_string(landing_path)}"
+    cat.replace_table(spark, LANDING_DATABASE, PRODUCTS_TABLE, ddl, partitioned=True)
     return columns
 
 

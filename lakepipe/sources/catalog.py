@@ -5,7 +5,6 @@ Names are always quoted as identifiers, never spliced as free SQL text.
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Sequence
 
@@ -42,6 +41,24 @@ def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def replace_table(spark: SparkSession, database: str, table: str, ddl: str, partitioned: bool = False) -> None:
+    """Register ``table`` anew as ``ddl`` (columns, format, location) says, without touching files.
+
+    The new entry is complete, partitions included, before it takes the old
+    one's name, so readers by name never find a half-made table.
+    """
+    made, old = f"{table}__next", f"{table}__previous"
+    for left in (made, old):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, left)}")
+    spark.sql(f"CREATE TABLE {qualified(database, made)} {ddl}")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {qualified(database, made)} SYNC PARTITIONS")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, old)}")
+    spark.sql(f"ALTER TABLE {qualified(database, made)} RENAME TO {qualified(database, table)}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, old)}")
+
+
 def register_table(
     spark: SparkSession,
     database: str,
@@ -59,21 +76,17 @@ def register_table(
     Dropping an external table never deletes its files.
     """
     ensure_database(spark, database)
-    name = qualified(database, table)
     cols = [f for f in schema.fields if f.name not in partition_cols]
     parts = [f for f in schema.fields if f.name in partition_cols]
     ordered = StructType(cols + parts)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    ddl = f"CREATE TABLE {name} ({_ddl_columns(ordered)}) USING {fmt}"
+    ddl = f"({_ddl_columns(ordered)}) USING {fmt}"
     if partition_cols:
         ddl += " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in partition_cols) + ")"
     ddl += f" LOCATION {sql_string(path)}"
     if properties:
         props = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
-    spark.sql(ddl)
-    if partition_cols:
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    replace_table(spark, database, table, ddl, bool(partition_cols))
     spark.catalog.refreshTable(f"{database}.{table}")
     return f"{database}.{table}"
 
@@ -118,8 +131,7 @@ def publish_table(
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
     else:
         cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in columns)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} LOCATION {sql_string(path)}")
+        replace_table(spark, database, table, f"({cols}) USING {fmt} LOCATION {sql_string(path)}")
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
@@ -158,59 +170,67 @@ def star_views(spark: SparkSession, database: str, table: str) -> list[tuple[str
     return found
 
 
-def apply_schema_drift(
-    spark: SparkSession,
-    database: str,
-    table: str,
-    columns: Sequence[tuple[str, str]],
-    views: Sequence[tuple[str, str]] = (),
-    allow_reregister: bool = True,
-) -> str:
-    """Bring a registered table's data columns to ``columns`` (name, type text).
+def table_properties(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()}
+
 
-    Names compare without case, as Spark's catalog does.
+def plain_type(type_text: str) -> str:
+    """A type's text in lower case without spaces, as types are compared."""
+    return re.sub(r"\s+", "", type_text).lower()
 
-    Added columns are appended in place (``ALTER TABLE ADD COLUMNS``); a type
-    change or a removed column re-registers the table over the same location
-    with the same partitioning.  The ``views`` given as (name, SELECT text)
-    are then recreated, since a ``SELECT *`` view keeps the columns it had.
-    Returns 'unchanged', 'added' or 're-registered'.
+
+def set_columns(spark: SparkSession, database: str, table: str, columns: Sequence[tuple[str, str, bool]], fmt: str = "parquet") -> bool:
+    """Make ``columns`` (name, type text, whether it partitions) the registered ones; True if that changed anything.
+
+    Names compare without case and keep the registered spelling.  New data
+    columns are appended to the entry; any other change registers the table anew
+    over the same files, with its properties.  A table that does not exist is
+    created without files.
     """
-    name = qualified(database, table)
-    parts = {p.lower() for p in _partition_columns(spark, database, table)}
-    current = [(c, t) for c, t in table_columns(spark, database, table) if c.lower() not in parts]
-    have = {c.lower(): t for c, t in current}
-    wanted = [(c, t) for c, t in columns if c.lower() not in parts]
-    wanted_names = {c.lower() for c, _ in wanted}
-    added = [(c, t) for c, t in wanted if c.lower() not in have]
-    changed = [c for c, t in wanted if c.lower() in have and have[c.lower()] != t]
-    removed = [c for c, _ in current if c.lower() not in wanted_names]
-    if not added and not changed and not removed:
-        outcome = "unchanged"
-    elif (not changed and not removed) or (added and not allow_reregister):
-        cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in added)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-        outcome = "added"
-    elif not allow_reregister:
-        outcome = "unchanged"
+    ensure_database(spark, database)
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        location = f"{workspace.shared_root(spark)}/lakepipe/catalog/{database}.db/{table}"
+        replace_table(spark, database, table, table_ddl(columns, fmt, location))
+        return True
+    current = {c.name.lower(): (c.name, plain_type(c.dataType), c.isPartition) for c in spark.catalog.listColumns(f"{database}.{table}")}
+    wanted = {name.lower(): (current.get(name.lower(), (name,))[0], plain_type(kind), partitions) for name, kind, partitions in columns}
+    if wanted == current:
+        return False
+    added = [wanted[name] for name in wanted if name not in current]
+    if all(wanted.get(name) == column for name, column in current.items()) and not any(partitions for *_, partitions in added):
+        body = ", ".join(f"{quote_ident(name)} {kind}" for name, kind, _ in added)
+        spark.sql(f"ALTER TABLE {qualified(database, table)} ADD COLUMNS ({body})")
     else:
-        location, fmt = table_location(spark, database, table), _provider(spark, database, table)
-        part_types = {c: t for c, t in table_columns(spark, database, table) if c.lower() in parts}
-        body = ", ".join(f"{quote_ident(c)} {t}" for c, t in wanted + list(part_types.items()))
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        ddl = f"CREATE TABLE {name} ({body}) USING {fmt}"
-        if part_types:
-            ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in part_types) + ")"
-        spark.sql(ddl + f" LOCATION {sql_string(location)}")
-        if parts:
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        outcome = "re-registered"
-    if not allow_reregister and (changed or removed):
-        logging.getLogger(__name__).warning(
-            "%s.%s: not applied (would re-register): retyped %s, removed %s", database, table, changed, removed
-        )
-    if outcome != "unchanged":
-        for view, select in views:
-            spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {select}")
+        kept = {k: v for k, v in table_properties(spark, database, table).items() if k.startswith("lakepipe.")}
+        location = table_location(spark, database, table)
+        ddl = table_ddl(list(wanted.values()), _provider(spark, database, table), location)
+        has_partitions = any(partitions for *_, partitions in wanted.values()) and workspace.holds_files(spark, location)
+        replace_table(spark, database, table, ddl, has_partitions)
+        set_table_properties(spark, database, table, kept)
     spark.catalog.refreshTable(f"{database}.{table}")
-    return outcome
+    return True
+
+
+def table_ddl(columns: Sequence[tuple[str, str, bool]], fmt: str, location: str) -> str:
+    ordered = sorted(columns, key=lambda column: column[2])
+    ddl = "(" + ", ".join(f"{quote_ident(name)} {kind}" for name, kind, _ in ordered) + f") USING {fmt}"
+    by = ", ".join(quote_ident(name) for name, _, partitions in ordered if partitions)
+    return ddl + (f" PARTITIONED BY ({by})" if by else "") + f" LOCATION {sql_string(location)}"
+
+
+#: Types that Parquet files of another type can still be read as.
+_READABLE_AS = {"int": {"bigint", "double"}, "smallint": {"int", "bigint", "double"}, "float": {"double"}, "date": {"timestamp_ntz"}}
+
+
+def unreadable_columns(spark: SparkSession, database: str, table: str) -> list[tuple[str, str, str]]:
+    """(name, registered type, type in the files) of columns whose Parquet files cannot be read as registered."""
+    location = table_location(spark, database, table)
+    if _provider(spark, database, table) != "parquet" or not workspace.holds_files(spark, location):
+        return []
+    stored = {f.name.lower(): plain_type(f.dataType.simpleString()) for f in spark.read.parquet(location).schema.fields}
+    found = []
+    for column in spark.catalog.listColumns(f"{database}.{table}"):
+        kind, in_files = plain_type(column.dataType), stored.get(column.name.lower())
+        if in_files and not column.isPartition and kind != in_files and kind not in _READABLE_AS.get(in_files, ()):
+            found.append((column.name, kind, in_files))
+    return found

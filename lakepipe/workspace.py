@@ -71,6 +71,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with a file at any depth, hidden ones aside."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def materialize(spark: SparkSession, df, name: str = "stage"):
     """Write ``df`` as Parquet under the shared folder and read it back.
 

@@ -75,49 +75,3 @@ def test_list_stops_at_first_failure(spark):
     assert not spark.catalog.tableExists("sqlbatch_test.v3")
     out = run_sql_list(spark, "nightly", statements, {}, "sqlbatch_test", raise_on_failure=False)
     assert [o.status for o in out] == ["succeeded", "failed", "not_run"]
-
-
-def test_drift_updates_registered_table_and_views(spark, scratch):
-    from lakepipe.schemas import TRUSTED_SCHEMA
-    from lakepipe.sources import catalog as cat
-    from lakepipe.sources.landing import typed_json_scan
-    from lakepipe.sources.parquet import write_partitioned_parquet
-
-    lines = spark.createDataFrame([(1, '{"sku": 1, "type": "A", "source": "bestbuy"}')], "line_id long, value string")
-    path = f"{scratch}/drift_table"
-    write_partitioned_parquet(typed_json_scan(lines, keep=()), path, ("type",))
-    cat.register_table(spark, "drift_db", "products", path, TRUSTED_SCHEMA, ("type",))
-    view = ("all_rows", "SELECT * FROM drift_db.products")
-    spark.sql("CREATE OR REPLACE VIEW drift_db.all_rows AS SELECT * FROM drift_db.products")
-    cols = [(f.name, f.dataType.simpleString()) for f in TRUSTED_SCHEMA.fields if f.name != "type"]
-    assert cat.apply_schema_drift(spark, "drift_db", "products", cols, [view]) == "unchanged"
-    assert cat.apply_schema_drift(spark, "drift_db", "products", cols + [("reviews", "bigint")], [view]) == "added"
-    assert "reviews" in spark.table("drift_db.all_rows").columns
-    retyped = [(c, "string" if c == "regularPrice" else t) for c, t in cols]
-    assert cat.apply_schema_drift(spark, "drift_db", "products", retyped, [view]) == "re-registered"
-    assert dict(spark.table("drift_db.products").dtypes)["regularPrice"] == "string"
-    assert spark.table("drift_db.all_rows").count() == 1
-
-
-def test_report_side_drift_only_adds_columns(spark, scratch):
-    from lakepipe.schemas import TRUSTED_SCHEMA
-    from lakepipe.sources import catalog as cat
-    from lakepipe.sources.landing import typed_json_scan
-    from lakepipe.sources.parquet import write_partitioned_parquet
-
-    lines = spark.createDataFrame([(1, '{"sku": 1, "type": "A", "regularPrice": 2.5}')], "line_id long, value string")
-    path = f"{scratch}/drift_safe"
-    write_partitioned_parquet(typed_json_scan(lines, keep=()), path, ("type",))
-    cat.register_table(spark, "drift_safe_db", "products", path, TRUSTED_SCHEMA, ("type",))
-    # Column names as a crawler lists them: lower-cased, one retyped, one new.
-    crawled = [(f.name.lower(), "string" if f.name == "regularPrice" else f.dataType.simpleString())
-               for f in TRUSTED_SCHEMA.fields if f.name != "type"] + [("customerreviewcount", "bigint")]
-    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.every AS SELECT * FROM drift_safe_db.products")
-    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.again AS SELECT * FROM `drift_safe_db`.`every` WHERE sku = 1")
-    spark.sql("CREATE OR REPLACE VIEW drift_safe_db.skus AS SELECT sku FROM drift_safe_db.products")
-    views = cat.star_views(spark, "drift_safe_db", "products")
-    assert [name for name, _ in views] == ["every", "again"]
-    assert cat.apply_schema_drift(spark, "drift_safe_db", "products", crawled, views, allow_reregister=False) == "added"
-    assert "customerreviewcount" in spark.table("drift_safe_db.again").columns
-    row = spark.table("drift_safe_db.products").first()
-    assert row["regularPrice"] == 2.5 and row["customerreviewcount"] is None
