@@ -4,7 +4,9 @@ Spark's ``from_json`` already nulls a numeric or boolean field whose JSON
 value has another type (a quoted number included) and keeps the other fields
 of the row.  For string fields it would instead turn numbers, booleans and
 nested values into text, so string fields are parsed as VARIANT and kept only
-when the JSON value really is a string.
+when the JSON value really is a string.  Arrays and structs may nest to any
+depth: inside a struct each field is judged by itself, and an array with an
+element of another kind than declared is null as a whole.
 """
 
 from __future__ import annotations
@@ -12,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
+    DataType,
     DoubleType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     VariantType,
 )
 
@@ -39,16 +44,37 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$")
 
 
+def _parse_type(dtype: DataType) -> DataType:
+    """The type that a declared type is read as: text, and times written as text, as VARIANT."""
+    if isinstance(dtype, (StringType, TimestampNTZType)):
+        return VariantType()
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_parse_type(dtype.elementType), True)
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _parse_type(f.dataType), True) for f in dtype.fields])
+    return dtype
+
+
+def _typed_value(value: Column, dtype: DataType) -> Column:
+    """The declared value of what was read as ``_parse_type(dtype)``."""
+    if isinstance(dtype, StringType):
+        return _strict_string(value)
+    if isinstance(dtype, TimestampNTZType):
+        return _strict_string(value).try_cast(dtype)
+    if _parse_type(dtype) == dtype:
+        return value
+    if isinstance(dtype, ArrayType):
+        return F.transform(value, lambda element: _typed_value(element, dtype.elementType))
+    return F.when(value.isNotNull(), F.struct(*(_typed_value(value[f.name], f.dataType).alias(f.name) for f in dtype.fields)))
+
+
 def parse_schema(schema: StructType) -> StructType:
     """The schema handed to ``from_json``: string fields read as VARIANT.
 
     It also has a field that Spark fills with the line's text when any part
     of it could not be converted (a wrong type or broken JSON).
     """
-    fields = []
-    for f in schema.fields:
-        dtype = VariantType() if isinstance(f.dataType, StringType) else f.dataType
-        fields.append(StructField(f.name, dtype, True))
+    fields = list(_parse_type(schema).fields)
     fields.append(StructField(FLAGGED_FIELD, StringType(), True))
     return StructType(fields)
 
@@ -75,12 +101,7 @@ def typed_record(parsed: Column, schema: StructType, value: Column) -> Column:
     closing brace, is checked once more: unless it is one JSON object, every
     field is null.  Other lines are parsed once.
     """
-    cols = []
-    for f in schema.fields:
-        if isinstance(f.dataType, StringType):
-            cols.append(_strict_string(parsed[f.name]).alias(f.name))
-        else:
-            cols.append(parsed[f.name].alias(f.name))
+    cols = [_typed_value(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     doubtful = parsed[FLAGGED_FIELD].isNotNull() | ~value.rlike(r"^[^}]*\}\s*$")
     broken = doubtful & ~is_json_object(value)
