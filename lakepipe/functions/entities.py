@@ -26,6 +26,11 @@ def analytics_entities(entities: Column, threshold: float = CONFIDENCE_THRESHOLD
     return reshape(confident(entities, threshold))
 
 
+def text_entities(text: Column, entities: Column) -> Column:
+    """``analytics_entities`` of an answer for ``text``; a null or empty text has none, whatever the answer says."""
+    return analytics_entities(F.when(F.length(text) > 0, entities))
+
+
 def entity_pairs(entities: Column) -> Column:
     """Unordered pairs of distinct (Type, Text) entities of one list.
 

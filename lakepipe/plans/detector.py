@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.entities import analytics_entities
+from ..functions.entities import analytics_entities, text_entities
 from ..operators import entity_stats
 from ..sources.tables import read_table
 
@@ -14,19 +14,22 @@ def _detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detector_output")
 
 
-def analytics_records(detector: DataFrame, keep_request_id: bool = True) -> DataFrame:
-    """One analytics record per request: sku, name and confident, reshaped entities."""
+def analytics_records(detector: DataFrame, keep_request_id: bool = True, need_text: bool = False) -> DataFrame:
+    """One analytics record per request: sku, name and confident, reshaped entities.
+
+    With ``need_text``, requests without a text have no entities.
+    """
     cols = (["request_id"] if keep_request_id else []) + [
         F.col("sku"),
         F.col("text").alias("name"),
-        analytics_entities(F.col("entities")).alias("entities"),
+        (text_entities(F.col("text"), F.col("entities")) if need_text else analytics_entities(F.col("entities"))).alias("entities"),
     ]
     return detector.select(*cols)
 
 
 def attach_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request with its confident entities as {Entity, Category}; [] when none."""
-    return analytics_records(_detector(spark, tables_dir))
+    return analytics_records(_detector(spark, tables_dir), need_text=True)
 
 
 def entity_score_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

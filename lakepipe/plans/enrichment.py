@@ -22,7 +22,7 @@ from ..sources.json_lines import read_json, read_json_text, write_json_version
 from ..sources.tables import read_table
 from .detector import analytics_records
 from .etl import build_trusted
-from .reporting import PRODUCT_NAMES, fill_template, statement_lists
+from .reporting import PRODUCT_NAMES, fill_template, run_sql_list, statement_lists
 
 _MATCH_COLUMNS = ["rule_id", "begin", "end", "text", "type", "score"]
 
@@ -47,15 +47,15 @@ def document_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[F.col(f"m.{c}").alias(c) for c in _MATCH_COLUMNS])
 
 
-def publish_analytics(spark: SparkSession, records: DataFrame, table_root: str) -> tuple[str, list]:
-    """Write analytics records as a new version, infer its schema, register it.
+def publish_analytics(spark: SparkSession, records: DataFrame, table_root: str, version: str | None = None, infer: bool = False) -> tuple[str, list]:
+    """Write analytics records as a version of the table and register it.
 
-    Returns (version path, inferred columns).
+    A ``version`` that is complete is not written again.  With ``infer`` the
+    registered columns follow from the records.  Returns (version path, columns).
     """
-    path = write_json_version(records.select("sku", "name", "entities"), table_root)
-    columns = infer_json_columns(read_json_text(spark, path))
-    if not columns:
-        columns = [(f.name, f.dataType.simpleString()) for f in ANALYTICS_SCHEMA.fields]
+    path = write_json_version(records.select("sku", "name", "entities"), table_root, version)
+    columns = infer_json_columns(read_json_text(spark, path)) if infer else []
+    columns = columns or [(f.name, f.dataType.simpleString()) for f in ANALYTICS_SCHEMA.fields]
     cat.publish_table(spark, ANALYTICS_DATABASE, PRODUCTS_TABLE, path, columns, fmt="json")
     return path, columns
 
@@ -81,6 +81,32 @@ def enrich_query(spark: SparkSession, statement: str, rules: list[ent.EntityRule
     return ent.enrich(rows, rules, rows.columns[-1])
 
 
+def enrich_statement(spark: SparkSession, statement: str, names: dict[str, str], database: str, rules: list[ent.EntityRule], output_root: str) -> DataFrame:
+    """Run a statement file's query in ``database`` and write its rows with the entities of their last column as JSON lines.
+
+    ``names`` fills the statement's placeholders.  The columns are those of the
+    result, as text.  The output is a new version under ``output_root``, which
+    takes the last run's place in the analytics table ``query_results``; returns
+    the written records.
+    """
+    spark.catalog.setCurrentDatabase(database)
+    records = enrich_query(spark, fill_template(statement, names), rules)
+    path = write_json_version(records, output_root)
+    cat.publish_table(spark, ANALYTICS_DATABASE, "query_results", path, [(f.name, f.dataType.simpleString()) for f in records.schema.fields])
+    return read_json(spark, path, records.schema)
+
+
+def sql_result_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products of the reporting view, which the statement files define, with the entities of their names."""
+    build_trusted(spark, tables_dir, "sql_result_enrichment")
+    lists = statement_lists(read_table(spark, tables_dir, "sql_templates"))
+    run_sql_list(spark, "views", sorted(lists["views"])[:1], PRODUCT_NAMES, TRUSTED_DATABASE)
+    _, _, statement = min(lists["analytics"])
+    names = {"key": "productId", "text": "name", "table": f"reporting_{PRODUCT_NAMES['view']}"}
+    root = f"{workspace.job_dir(spark, 'sql_results')}/analytics"
+    return enrich_statement(spark, statement, names, TRUSTED_DATABASE, _rules(spark, tables_dir, langs=(None, "en")), root)
+
+
 def query_enrichment(spark: SparkSession, tables_dir: str, list_name: str = "analytics") -> DataFrame:
     """Enrich the result of the first statement of a named list, run on the trusted table."""
     build_trusted(spark, tables_dir, "query_enrichment")
@@ -91,7 +117,7 @@ def query_enrichment(spark: SparkSession, tables_dir: str, list_name: str = "ana
 
 def analytics_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every enriched detector record as JSON lines; read them back."""
-    records = analytics_records(read_table(spark, tables_dir, "detector_output"), keep_request_id=False)
+    records = analytics_records(read_table(spark, tables_dir, "detector_output"), keep_request_id=False, need_text=True)
     root = f"{workspace.job_dir(spark, 'analytics_sink')}/analytics/products"
     path = write_json_version(records, root)
     cat.publish_table(
@@ -105,7 +131,7 @@ def analytics_catalog_registration(spark: SparkSession, tables_dir: str) -> Data
     """Register the analytics records with an inferred schema; list its columns."""
     records = analytics_records(read_table(spark, tables_dir, "detector_output"), keep_request_id=False)
     root = f"{workspace.job_dir(spark, 'analytics_crawl')}/analytics/products"
-    _, columns = publish_analytics(spark, records, root)
+    _, columns = publish_analytics(spark, records, root, infer=True)
     # Ordinals count from 1, as in the lake's registered column lists.
     rows = [(i, name, dtype) for i, (name, dtype) in enumerate(columns, start=1)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")

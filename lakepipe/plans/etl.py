@@ -70,6 +70,15 @@ def run_etl(
     return catalog_table_scan(spark, database, table).select(*cols)
 
 
+def run_folder_etl(spark: SparkSession, source: str, target: str, spec: EtlSpec = PRODUCTS_ETL) -> DataFrame:
+    """Run the ETL from the JSON-lines files at any depth of ``source`` to a table at ``target``; returns it as read back.
+
+    Names of folders and files don't matter, and the source stays as it is.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(source)
+    return run_etl(spark, lines, target, spec, database=None)
+
+
 def build_trusted(spark: SparkSession, tables_dir: str, name: str = "trusted") -> tuple[DataFrame, str]:
     """Run the products ETL over every landing line; return (table, path)."""
     lines = read_table(spark, tables_dir, "landing_lines").select("value")

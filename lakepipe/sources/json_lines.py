@@ -12,11 +12,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from .. import workspace
 
-def write_json_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as JSON lines into a fresh version folder; return its path."""
-    path = f"{table_root.rstrip('/')}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+def write_json_version(df: DataFrame, table_root: str, version: str | None = None) -> str:
+    """Write ``df`` as JSON lines into a version folder, a fresh one by default; return its path.
+
+    A named ``version`` that was written completely before stays as it is.
+    """
+    path = f"{table_root.rstrip('/')}/version={version or uuid.uuid4().hex}"
+    if version is None or not workspace.exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("errorifexists" if version is None else "overwrite").option("ignoreNullFields", "false").json(path)
     return path
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import workspace
-from ..functions.entities import analytics_entities
+from ..functions.entities import text_entities
 from ..functions.json import is_blank, parse_declared
 from ..operators import runlog
 from ..plans.ingest import run_records
@@ -73,7 +73,7 @@ def streaming_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFr
 def enrich_stream(detector: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append analytics records (confident, reshaped entities) as answers arrive."""
     records = detector.select(
-        "request_id", "sku", F.col("text").alias("name"), analytics_entities(F.col("entities")).alias("entities")
+        "request_id", "sku", F.col("text").alias("name"), text_entities(F.col("text"), F.col("entities")).alias("entities")
     )
     writer = records.writeStream.format("parquet").outputMode("append")
     run_to_completion(writer, checkpoint, lambda w: w.start(out_path))

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from lakepipe.operators import entities as ent
+from lakepipe.plans.names import enrich_names
 from lakepipe.functions.entities import analytics_entities, confident, entity_pairs
 from lakepipe.operators.entities import EntityRule, detect_entities, load_rules
 from lakepipe.operators.schema_inference import infer_json_columns
@@ -83,3 +85,34 @@ def test_inference_rules(spark):
     )
     assert infer_json_columns(lines) == [("a", "double"), ("b", "string"), ("c", "boolean"), ("d", "string"),
                                          ("e", "array<string>")]
+
+
+def test_requests_without_text_have_no_entities(spark):
+    # Made-up answers that name entities though nothing was asked.
+    answers = [(1, None), (2, ""), (3, " ")]
+    detector = spark.createDataFrame([(k, "1", text, [("A", "T", 0.9, 0, 1)]) for k, text in answers], f"request_id long, sku string, text string, entities {ENT}")
+    found = {r["request_id"]: len(r["entities"]) for r in analytics_records(detector, need_text=True).collect()}
+    assert found == {1: 0, 2: 0, 3: 1}
+
+
+def test_names_are_detected_once(spark, scratch):
+    """Made-up names: recorded answers win, others are detected by rules in the first run only."""
+    rule = ent.EntityRule(1, None, "BRAND", "acme|bolt", 0.9)
+    answers = [
+        (1, "acme tv", "en", 1, None, [("tv", "THING", 0.6, 0, 1), ("x", "T", 0.5, 0, 1)]),
+        (2, "acme tv", "en", 0, None, []),
+        (3, "acme fan", "en", 5, "Throttled", None),
+        (4, "acme fan", "de", 5, None, [("fan", "T", 0.9, 0, 1)]),
+    ]
+    answers = spark.createDataFrame(answers, f"request_id long, text string, language_code string, responded_at int, error_code string, entities {ENT}")
+
+    def run(*names):
+        frame = spark.createDataFrame([(n,) for n in names], "name string")
+        found, detected = enrich_names(spark, frame, answers, [rule], f"{scratch}/names")
+        return {r["name"]: (r["origin"], [tuple(e) for e in r["entities"]]) for r in found.collect()}, detected
+
+    expected = {"acme tv": ("recorded", [("tv", "THING")]), "acme fan": ("rules", [("acme", "BRAND")]), "Acme": ("rules", [])}
+    assert run(*expected) == (expected, 2)
+    assert run(*expected) == (expected, 0)
+    more = {"bolt acme bolt": ("rules", [("bolt", "BRAND"), ("acme", "BRAND"), ("bolt", "BRAND")])}
+    assert run("acme fan", *more) == ({"acme fan": expected["acme fan"], **more}, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import json
 from datetime import datetime
 
@@ -48,12 +50,22 @@ def test_second_refresh_changes_nothing(spark, data_root, scratch):
     runs = read_table(spark, tables, "ingest_runs")
     pages = read_table(spark, tables, "api_pages")
     rules = ent.load_rules(read_table(spark, tables, "entity_rules"), langs=(None, "en"))
+
+    def files() -> dict:
+        """Every file of all three zones, with its time."""
+        return {path: path.stat().st_mtime_ns for path in Path(f"{scratch}/lake").rglob("*") if path.is_file()}
+
     first = refresh.refresh(spark, runs, pages, rules, f"{scratch}/lake")
+    before = files()
     rows1 = sorted(map(tuple, spark.read.parquet(first.trusted_path).collect()), key=str)
     second = refresh.refresh(spark, runs, pages, rules, f"{scratch}/lake")
     rows2 = sorted(map(tuple, spark.read.parquet(second.trusted_path).collect()), key=str)
     assert (first.run_id, first.trusted_path) == (second.run_id, second.trusted_path)
     assert rows1 == rows2
+    assert first == second and files() == before
+    # Other rules give other analytics records, and leave the rest.
+    third = refresh.refresh(spark, runs, pages, rules[:1], f"{scratch}/lake")
+    assert third.analytics_path != first.analytics_path and before.items() <= files().items()
 
 
 def test_view_filter_reaches_the_scan(spark, data_root):
