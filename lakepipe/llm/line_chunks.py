@@ -36,6 +36,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _part(values: Column, first: Column, end: Column) -> Column:
+    """``values[first:end]``; unlike ``slice``, which copies the whole array, it takes only as long as the part."""
+    none = F.slice(values, F.size(values) + 1, 0)
+    return F.when(end > first, F.transform(F.sequence(first, end - 1), lambda i: F.get(values, i))).otherwise(none)
+
+
 def chunks(text: Column) -> Column:
     """The text as array<struct<text, several>>; joined, the chunk texts give the text again.
 
@@ -62,7 +68,7 @@ def chunks(text: Column) -> Column:
         return _let(ends, lambda e: F.flatten(F.transform(e, lambda end, k: pieces(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end))))
 
     def pieces(lines: Column, first: Column, last: Column) -> Column:
-        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
+        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.array_join(_part(lines, first, last + 1), "\n"))
         parts = F.when(last > first, F.array(text)).otherwise(F.split(text, SENTENCE_EDGE, -1))
         return F.transform(parts, lambda part: F.struct(part.alias("text"), F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n")).alias("several")))
 
@@ -74,8 +80,9 @@ def _content(chunk: Column) -> Column:
     return F.ltrim(chunk["text"], F.lit(WHITE))
 
 
-def _digest(content: Column) -> Column:
-    return F.left(F.sha2(content, 256), F.lit(32))
+def _digests(content: Column) -> tuple[Column, Column]:
+    """Two independent hashes, ``h1`` and ``h2``."""
+    return F.xxhash64(content).alias("h1"), F.xxhash64(content, F.lit(1)).alias("h2")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, with_keeps: bool = False) -> DataFrame:
@@ -89,37 +96,47 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``with_keeps`` adds ``keeps_repeated``: whether a row that lost chunks is
     the one in which some other repeated chunk stays.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
-    found = rows.select("id", F.explode(F.transform(chunks(F.col("text")), _content)).alias("chunk")).where(F.col("chunk").rlike(r"\S"))
-    # Grouping by the chunk itself compares bytes; its digest then only addresses the group.
+    spark, text = docs.sparkSession, F.col(text_col)
+    ids = F.col(id_col).alias("id"), F.xxhash64(text).alias("mark")
+    # Arrays are made before they are exploded, so that no row of theirs carries the text.
+    found = docs.select(ids[0], F.transform(chunks(text), _content).alias("chunks"))
+    found = found.select("id", F.explode("chunks").alias("chunk")).where(F.col("chunk").rlike(r"\S"))
+    # Grouping by the chunk itself compares bytes; its hashes then only address the group.
     repeated = found.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     facts = F.struct("keeper", F.regexp_count("chunk", F.lit(r"\S+")).alias("words"), F.contains("chunk", F.lit("\n")).alias("several"))
-    repeated = repeated.select(_digest(F.col("chunk")).alias("digest"), facts.alias("facts"))
-    repeated = repeated.groupBy("digest").agg(F.min("facts").alias("facts"), F.count("*").alias("texts")).where("texts = 1").select("digest", "facts.*")
+    repeated = repeated.select(*_digests(F.col("chunk")), facts.alias("facts"))
+    repeated = repeated.groupBy("h1", "h2").agg(F.min("facts").alias("facts"), F.count("*").alias("texts")).where("texts = 1").select("h1", "h2", "facts.*")
     repeated = workspace.materialize(spark, repeated, "repeated_chunks")
 
-    digests_of = F.transform(chunks(F.col("text")), lambda c: _digest(_content(c)))
-    places = rows.select("id", "mark", F.explode(digests_of).alias("digest")).join(repeated, "digest")
+    places = docs.select(*ids, F.transform(chunks(text), lambda c: F.struct(*_digests(_content(c)))).alias("digests"))
+    places = places.select("id", "mark", F.posexplode("digests").alias("k", "digest")).select("id", "mark", "k", "digest.*").join(repeated, ["h1", "h2"])
     is_keeper = F.col("id").eqNullSafe(F.col("keeper"))
     losses = places.groupBy(F.col("id").alias("in_id"), F.col("mark").alias("in_mark")).agg(
-        F.collect_set(F.when(~is_keeper, F.col("digest"))).alias("elsewhere"),
-        F.collect_set(F.when(is_keeper, F.col("digest"))).alias("here"),
+        F.collect_list(F.when(~is_keeper, F.col("k"))).alias("elsewhere"),
+        F.sort_array(F.collect_list(F.when(is_keeper, F.struct("h1", "h2", "k")))).alias("here"),
         F.sum("words").alias("in_repeats"),
         F.max("several").alias("any_several"),
     )
     # Texts with only a few repeated words lose nothing.
     losses = losses.where(F.col("any_several") | (F.col("in_repeats") >= min_words)).drop("in_repeats", "any_several")
 
+    def is_again(place: Column, i: Column) -> Column:
+        before = F.get("here", i - 1)
+        return F.coalesce((place["h1"] == before["h1"]) & (place["h2"] == before["h2"]), F.lit(False))
+
+    again = F.transform(F.filter("here", is_again), lambda place: place["k"])
+    losses = losses.select("in_id", "in_mark", (F.size("here") > 0).alias("keeps"), F.sort_array(F.concat("elsewhere", again)).alias("repeats_at"))
+
     def left(all_chunks: Column) -> Column:
-        digests = F.transform(all_chunks, lambda c: _digest(_content(c)))
-        return _let(digests, lambda d: _let(F.transform(all_chunks, lambda c, k: state(c, d, k)), without_passages))
+        # One character for each chunk up to the last that repeats, so that each is looked up at once.
+        signs = F.transform("repeats_at", lambda k, i: F.concat(F.repeat(F.lit("0"), k - F.coalesce(F.get("repeats_at", i - 1), F.lit(-1)) - 1), F.lit("1")))
+        flags = F.split(F.array_join(signs, ""), "")
+        return _let(flags, lambda f: _let(F.transform(all_chunks, lambda c, k: state(c, f, k)), without_passages))
 
-    def state(chunk: Column, digests: Column, k: Column) -> Column:
-        digest = F.get(digests, k)
-        again = F.array_contains("here", digest) & (F.array_position(digests, digest) <= k)
+    def state(chunk: Column, flags: Column, k: Column) -> Column:
         words = F.regexp_count(chunk["text"], F.lit(r"\S+"))
-        return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), (k == 0).alias("first"), words.alias("words"), (F.array_contains("elsewhere", digest) | again).alias("repeats"))
+        repeats = F.coalesce(F.get(flags, k) == "1", F.lit(False))
+        return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), (k == 0).alias("first"), words.alias("words"), repeats.alias("repeats"))
 
     def without_passages(states: Column) -> Column:
         # Each run of repeated chunks, blank ones between them included, ends at a chunk that stays or at the text's end.
@@ -137,22 +154,24 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
         def between(end: Column, k: Column, ends: Column) -> Column:
             first = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-            return rest(F.slice(states, first + 1, end - first), F.slice(states, end + 1, 1))
+            return rest(_part(states, first, end), _part(states, end, F.least(end + 1, F.size(states))))
 
         return _let(stops, lambda ends: F.flatten(F.transform(ends, lambda end, k: between(end, k, ends))))
 
+    rows = docs.select(F.struct("*").alias("row"), *ids)
+    text = F.col("row").getField(text_col)
     joined = rows.join(losses, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("mark") == F.col("in_mark")), "left")
 
     def text_of(kept: Column) -> Column:
-        text = F.array_join(F.transform(kept, lambda x: x["text"]), "")
-        return F.when(F.get(kept, F.lit(0))["first"], text).otherwise(F.regexp_replace(text, r"^(\n|[^\S\n]+)", ""))
+        joint = F.array_join(F.transform(kept, lambda x: x["text"]), "")
+        return F.when(F.get(kept, F.lit(0))["first"], joint).otherwise(F.regexp_replace(joint, r"^(\n|[^\S\n]+)", ""))
 
     cleaned = _let(
-        chunks(F.col("text")),
+        chunks(text),
         lambda c: _let(left(c), lambda kept: F.struct(text_of(kept).alias("text"), (F.size(c) - F.size(kept)).alias("removed"))),
     )
-    joined = joined.withColumn("cleaned", F.when(F.col("elsewhere").isNotNull(), cleaned))
-    changed = F.col("row").withField(text_col, F.coalesce("cleaned.text", "text")).withField("removed_chunks", F.coalesce("cleaned.removed", F.lit(0)))
+    joined = joined.withColumn("cleaned", F.when(F.size("repeats_at") > 0, cleaned))
+    changed = F.col("row").withField(text_col, F.coalesce("cleaned.text", text)).withField("removed_chunks", F.coalesce("cleaned.removed", F.lit(0)))
     if with_keeps:
-        changed = changed.withField("keeps_repeated", F.coalesce(F.size("here") > 0, F.lit(False)))
+        changed = changed.withField("keeps_repeated", F.coalesce("keeps", F.lit(False)))
     return joined.select(changed.alias("row")).select("row.*")

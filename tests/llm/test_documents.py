@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -290,3 +291,13 @@ def test_long_documents_cost_no_source_its_share(spark):
 def test_empty_tables_and_odd_rows(docs, apply):
     assert apply(docs.limit(0)).count() == 0
     assert apply(docs).count() > 0
+
+
+def test_line_dedup_takes_time_in_proportion_to_length(spark):
+    """A made-up text of 60,000 lines, twice: work that grows with its square would take minutes."""
+    text = "\n".join(f"line number {k} of a long text that stands in two places" for k in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text + "\nIts own last line is longer than that of others.")], "doc_id long, text string")
+    begin = time.monotonic()
+    left = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs).collect()}
+    assert left == {1: text, 2: "", 3: "Its own last line is longer than that of others."}
+    assert time.monotonic() - begin < 60
