@@ -98,9 +98,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark, text = docs.sparkSession, F.col(text_col)
     ids = F.col(id_col).alias("id"), F.xxhash64(text).alias("mark")
-    # Arrays are made before they are exploded, so that no row of theirs carries the text.
-    found = docs.select(ids[0], F.transform(chunks(text), _content).alias("chunks"))
-    found = found.select("id", F.explode("chunks").alias("chunk")).where(F.col("chunk").rlike(r"\S"))
+    found = docs.select(ids[0], F.explode(F.transform(chunks(text), _content)).alias("chunk")).where(F.col("chunk").rlike(r"\S"))
     # Grouping by the chunk itself compares bytes; its hashes then only address the group.
     repeated = found.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     facts = F.struct("keeper", F.regexp_count("chunk", F.lit(r"\S+")).alias("words"), F.contains("chunk", F.lit("\n")).alias("several"))
@@ -108,8 +106,10 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = repeated.groupBy("h1", "h2").agg(F.min("facts").alias("facts"), F.count("*").alias("texts")).where("texts = 1").select("h1", "h2", "facts.*")
     repeated = workspace.materialize(spark, repeated, "repeated_chunks")
 
+    # Arrays are made before they are exploded, so that no row of theirs carries the text.  Without "outer", Spark
+    # would first look whether an array is empty, and make it twice for that.
     places = docs.select(*ids, F.transform(chunks(text), lambda c: F.struct(*_digests(_content(c)))).alias("digests"))
-    places = places.select("id", "mark", F.posexplode("digests").alias("k", "digest")).select("id", "mark", "k", "digest.*").join(repeated, ["h1", "h2"])
+    places = places.select("id", "mark", F.posexplode_outer("digests").alias("k", "digest")).select("id", "mark", "k", "digest.*").join(repeated, ["h1", "h2"])
     is_keeper = F.col("id").eqNullSafe(F.col("keeper"))
     losses = places.groupBy(F.col("id").alias("in_id"), F.col("mark").alias("in_mark")).agg(
         F.collect_list(F.when(~is_keeper, F.col("k"))).alias("elsewhere"),
@@ -134,8 +134,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return _let(flags, lambda f: _let(F.transform(all_chunks, lambda c, k: state(c, f, k)), without_passages))
 
     def state(chunk: Column, flags: Column, k: Column) -> Column:
-        words = F.regexp_count(chunk["text"], F.lit(r"\S+"))
         repeats = F.coalesce(F.get(flags, k) == "1", F.lit(False))
+        # Of chunks that stay, it only matters whether they have a word.
+        words = F.when(repeats, F.regexp_count(chunk["text"], F.lit(r"\S+"))).otherwise(chunk["text"].rlike(r"\S").cast("int"))
         return F.struct(chunk["text"].alias("text"), chunk["several"].alias("several"), (k == 0).alias("first"), words.alias("words"), repeats.alias("repeats"))
 
     def without_passages(states: Column) -> Column:
