@@ -21,7 +21,8 @@ from .. import workspace
 from .text_batches import owners, slices, split_words, totals, windows
 
 SYMBOLS = r"[#*$%&|<>]"
-SEPARATORS = r"[|»›•·]"
+#: Between two things; a list item's bullet, which comes first, is none.
+SEPARATORS = r"\S\s*[|»›•·]"
 #: Whole words only; RE2's word boundary knows no letters but ASCII ones.
 BOILERPLATE = (
     r"(?i)(^|[^\p{L}\p{N}_])(all rights reserved|licen[sc]ed under|copyright(s|ed)?|cookies?|privacy policy|terms of (use|services?)"
@@ -30,7 +31,7 @@ BOILERPLATE = (
 #: Notices are short; a longer line with such words is text about something.
 NOTICE_WORDS = 20
 #: A full stop or the like, maybe within quotes or brackets, before white space or the line's end.
-SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*(\s|$)"
+SENTENCE_END = r"[.!?…。！？:;।॥؟۔؛።՝։၊။។]+[\"'”’»)\]]*(\s|$)|[。！？।॥。]"
 MIN_WORDS = 50
 #: Words that a line needs before its punctuation is judged; titles and list items are shorter.
 SENTENCE_WORDS = 12

@@ -21,7 +21,7 @@ from lakepipe.llm.line_chunks import remove_repeated_chunks
 from lakepipe.llm.mixing import mix_sources
 from lakepipe.llm.near_duplicates import band_shape, drop_near_duplicates, near_duplicates
 from lakepipe.llm.packing import best_fit_decreasing, lower_bound, pack_documents
-from lakepipe.llm.quality import clean_documents, line_quality
+from lakepipe.llm.quality import bad_lines, clean_documents, line_quality
 from lakepipe.llm.token_counts import long_text_ids, token_counts
 
 SCHEMA = "doc_id long, text string, source string, id string, digest long, n_words long"
@@ -301,3 +301,11 @@ def test_line_dedup_takes_time_in_proportion_to_length(spark):
     left = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs).collect()}
     assert left == {1: text, 2: "", 3: "Its own last line is longer than that of others."}
     assert time.monotonic() - begin < 60
+
+
+def test_clean_lines_of_several_scripts_pass():
+    """Made-up lines of twelve words or more, each with a finished sentence, and list items."""
+    ends = ["।", "؟", "۔", "։", "።", "။", ".", "?”", "!)"]
+    lines = ["• Buy milk and eggs", "· Salt", *(" ".join(["शब्द" if k % 2 else "كلمة"] * 13) + end for k, end in enumerate(ends))]
+    bad = ["Home | News | Contact", "Home | About", " ".join(["word"] * 13), "• one · two · three"]
+    assert bad_lines(pa.array(lines + bad)).tolist() == [False] * len(lines) + [True] * len(bad)
