@@ -105,3 +105,33 @@ def column_history(columns: DataFrame) -> DataFrame:
         F.max("crawled_at").alias("last_seen"),
         F.countDistinct("crawl_id").alias("crawls"),
     )
+
+
+def partition_registry(files: DataFrame, table: str = "products") -> DataFrame:
+    """Every partition of ``<zone>/<table>`` that a listing ever showed, as it stands after the last one.
+
+    (zone, partition, status, files, bytes, changed_in): a partition is
+    ``active`` if its zone's last listing holds data files of it and else
+    ``deprecated``, with the numbers it last had.  ``changed_in`` is the listing
+    that last changed its status or numbers.  Listings of a zone follow each
+    other by their first ``listed_at``, then by id.
+    """
+    by_zone = Window.partitionBy("zone")
+    crawls = files.groupBy("zone", "crawl_id").agg(F.min("listed_at").alias("at"))
+    crawls = crawls.withColumn("n", F.row_number().over(by_zone.orderBy("at", "crawl_id"))).withColumn("last", F.max("n").over(by_zone)).drop("at")
+    # Neither the partition's folder nor the file in it is nested further.
+    inside = F.substring(F.col("path"), F.length("zone") + len(table) + 3, F.length("path"))
+    direct = data_files(files).where(F.col("path").startswith(F.concat("zone", F.lit(f"/{table}/")))).withColumn("parts", F.split(inside, "/"))
+    direct = direct.where((F.size("parts") == 2) & F.col("parts")[0].contains("="))
+    seen = direct.groupBy("zone", "crawl_id", F.col("parts")[0].alias("partition")).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    seen = seen.join(crawls, ["zone", "crawl_id"])
+    before = Window.partitionBy("zone", "partition").orderBy("n")
+    same = (F.lag("n").over(before) == F.col("n") - 1) & (F.lag("files").over(before) == F.col("files")) & F.lag("bytes").over(before).eqNullSafe(F.col("bytes"))
+    seen = seen.withColumn("changed", F.when(~F.coalesce(same, F.lit(False)), F.col("n")))
+    latest = seen.groupBy("zone", "partition").agg(F.max(F.struct("n", "files", "bytes", "last")).alias("is"), F.max("changed").alias("changed"))
+    active = F.col("is.n") == F.col("is.last")
+    latest = latest.select(
+        "zone", "partition", F.when(active, "active").otherwise("deprecated").alias("status"), "is.files", "is.bytes",
+        F.when(active, F.col("changed")).otherwise(F.col("is.n") + 1).alias("n"),
+    )
+    return latest.join(crawls.select("zone", "n", F.col("crawl_id").alias("changed_in")), ["zone", "n"]).drop("n")

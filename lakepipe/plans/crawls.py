@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 #: Table property with the time and id of the last crawl whose columns were applied.
 APPLIED_CRAWL = "lakepipe.applied_crawl"
+CRAWL_SOURCE = "lakepipe.crawl_source"
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,11 +99,11 @@ def crawled_schemas(columns: DataFrame) -> DataFrame:
     return crawls.withColumn("before", before).where(~F.col("columns").eqNullSafe(F.col("before"))).select(*table, "columns")
 
 
-def sync_schemas(spark: SparkSession, columns: DataFrame) -> list[tuple[str, str, str, str, str]]:
+def sync_schemas(spark: SparkSession, columns: DataFrame, source: str = "") -> list[tuple[str, str, str, str, str]]:
     """Apply every crawl's columns to the catalog, in crawl order; each table has a view ``reporting_<table>`` of all columns.
 
     The last applied crawl is a property of the table, so a crawl is applied
-    once.  After a change, views that select all columns are recreated, those that
+    once; crawls of another ``source`` than that of the last start anew.  After a change, views that select all columns are recreated, those that
     others select from first.  Returns (database, table, column, registered type,
     type in the files) of columns that the files cannot be read with.
     """
@@ -113,12 +114,13 @@ def sync_schemas(spark: SparkSession, columns: DataFrame) -> list[tuple[str, str
         database, table = crawl["database_name"], crawl["table_name"]
         if (database, table) not in applied:
             known = spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}")
-            applied[database, table] = cat.table_properties(spark, database, table).get(APPLIED_CRAWL, "") if known else ""
+            properties = cat.table_properties(spark, database, table) if known else {}
+            applied[database, table] = properties.get(APPLIED_CRAWL, "") if properties.get(CRAWL_SOURCE) == source else ""
         mark = f"{crawl['crawled_at'].isoformat(timespec='microseconds')} {crawl['crawl_id']:020d}"
         if mark <= applied[database, table]:
             continue
         changed = cat.set_columns(spark, database, table, [tuple(c) for c in crawl["columns"]])
-        cat.set_table_properties(spark, database, table, {APPLIED_CRAWL: mark})
+        cat.set_table_properties(spark, database, table, {APPLIED_CRAWL: mark, CRAWL_SOURCE: source})
         applied[database, table] = mark
         views = cat.star_views(spark, database, table)
         if f"reporting_{table}" not in [name for name, _ in views]:
@@ -139,7 +141,7 @@ def sync_schemas(spark: SparkSession, columns: DataFrame) -> list[tuple[str, str
 def catalog_schema_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all crawls to the catalog; return the columns then registered for each table and its view."""
     crawled = read_table(spark, tables_dir, "catalog_columns")
-    sync_schemas(spark, crawled)
+    sync_schemas(spark, crawled, tables_dir)
     rows = []
     for database, table in crawled.select("database_name", "table_name").distinct().collect():
         for name in (table, f"reporting_{table}"):
@@ -151,7 +153,7 @@ def catalog_schema_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, removed or retyped between consecutive crawls of each table; the catalog gets the latest ones."""
     columns = read_table(spark, tables_dir, "catalog_columns")
-    sync_schemas(spark, columns)
+    sync_schemas(spark, columns, tables_dir)
     return crawl.column_drift(columns)
 
 
