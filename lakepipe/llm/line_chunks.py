@@ -68,9 +68,10 @@ def chunks(text: Column) -> Column:
         return _let(ends, lambda e: F.flatten(F.transform(e, lambda end, k: pieces(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end))))
 
     def pieces(lines: Column, first: Column, last: Column) -> Column:
-        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.array_join(_part(lines, first, last + 1), "\n"))
+        lone = F.get(lines, first)
+        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.when(last > first, F.array_join(_part(lines, first, last + 1), "\n")).otherwise(lone))
         parts = F.when(last > first, F.array(text)).otherwise(F.split(text, SENTENCE_EDGE, -1))
-        return F.transform(parts, lambda part: F.struct(part.alias("text"), F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n")).alias("several")))
+        return F.transform(parts, lambda part: F.struct(part.alias("text"), ((last > first) & F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n"))).alias("several")))
 
     return _let(F.split(text, "\n", -1), cut)
 
