@@ -145,3 +145,19 @@ def upsert(stored: DataFrame, candidates: DataFrame, run_id: int, later_runs: li
         *[F.when(take, F.col(f"c_{x}")).otherwise(F.col(f"s_{x}")).alias(x) for x in cols],
         F.when(take, F.lit(run_id)).otherwise(F.col("s_run_id")).cast("bigint").alias("run_id"),
     )
+
+
+def sale_claims(obs: DataFrame, days: int = 30) -> DataFrame:
+    """Observations on sale, with the lowest sale price of the ``days`` days before.
+
+    ``genuine`` tells whether the advertised price is below it, and is null
+    for a product without a sale price in that time.
+    """
+    earlier = F.expr(
+        "min(salePrice) OVER (PARTITION BY sku ORDER BY started_at "
+        f"RANGE BETWEEN INTERVAL '{int(days)} 0:0:0' DAY TO SECOND PRECEDING AND INTERVAL '0 0:0:0.000001' DAY TO SECOND PRECEDING)"
+    )
+    priced = obs.select("sku", "run_id", "regularPrice", "salePrice", earlier.alias("lowest_before"))
+    return priced.where(F.col("salePrice") < F.col("regularPrice")).withColumn(
+        "genuine", F.col("salePrice") < F.col("lowest_before")
+    )

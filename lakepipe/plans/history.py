@@ -74,6 +74,12 @@ def sale_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sale_report(history.latest_state(rows))
 
 
+def sale_claim_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every advertised sale price next to the product's lowest of the 30 days before."""
+    rows, _ = landed_records(spark, tables_dir)
+    return history.sale_claims(history.observations(rows))
+
+
 def product_entity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's current state with the count of its recorded confident entities.
 
@@ -243,3 +249,14 @@ req AS (
 SELECT cur.sku, cur.name, coalesce(req.requests, 0) AS requests, CAST(coalesce(req.entities, 0) AS BIGINT) AS entities
 FROM cur LEFT JOIN req ON req.sku = CAST(cur.sku AS VARCHAR)
 """
+
+SALE_CLAIM_CHECK_SQL = f"""
+WITH o AS (SELECT sku, run_id, started_at, regularPrice, salePrice FROM ({_OBSERVATIONS_SQL})),
+c AS (
+  SELECT a.sku, a.run_id, a.regularPrice, a.salePrice, min(b.salePrice) AS lowest_before
+  FROM o a LEFT JOIN o b ON b.sku = a.sku AND b.started_at < a.started_at AND b.started_at >= a.started_at - INTERVAL 30 DAY
+  WHERE a.salePrice < a.regularPrice
+  GROUP BY a.sku, a.run_id, a.regularPrice, a.salePrice
+)
+SELECT sku, run_id, regularPrice, salePrice, lowest_before, salePrice < lowest_before AS genuine FROM c
+"""
