@@ -28,7 +28,7 @@ MIN_WORDS = 40
 LINE_WORDS = 8
 #: The place before white space that follows a sentence's last mark, maybe with quotes or brackets after the mark.
 SENTENCE_EDGE = r"(?=\s)(?<=[.!?…:;][\"'”’»)\]]{0,2})"
-WHITE = " \t\r\n"
+WHITE = " \t\n\x0b\f\r"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -99,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark, text = docs.sparkSession, F.col(text_col)
     ids = F.col(id_col).alias("id"), F.xxhash64(text).alias("mark")
-    found = docs.select(ids[0], F.explode(F.transform(chunks(text), _content)).alias("chunk")).where(F.col("chunk").rlike(r"\S"))
+    found = docs.select(ids[0], F.explode(F.transform(chunks(text), _content)).alias("chunk")).where(F.col("chunk") != "")
     # Grouping by the chunk itself compares bytes; its hashes then only address the group.
     repeated = found.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     facts = F.struct("keeper", F.regexp_count("chunk", F.lit(r"\S+")).alias("words"), F.contains("chunk", F.lit("\n")).alias("several"))
