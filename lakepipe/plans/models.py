@@ -1,4 +1,4 @@
-"""Training and applying the lexicon entity tagger."""
+"""Training, applying and measuring the entity taggers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 from ..functions.entities import confident
-from ..operators import tagger
+from ..operators import sequence_tagger, tagger
 from ..schemas import TRUSTED_SCHEMA
 from ..sources import landing
 from ..sources.tables import read_table
@@ -67,3 +67,40 @@ def entity_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landing.typed_json_scan(read_table(spark, tables_dir, "landing_lines").select("line_id", "value"),
                                    TRUSTED_SCHEMA, keep=("line_id",)).select("line_id", "sku", "name")
     return tagger.tag_frame(rows, "name", path)
+
+
+def evaluate_on_new_texts(answers: DataFrame, model_path: str) -> DataFrame:
+    """Train the sequence tagger on all runs but the latest and compare it with the answers to texts that only the latest has.
+
+    ``answers`` holds ``run_id``, ``responded_at``, ``text`` and ``entities``.
+    One row per category and ``seen``, whether earlier runs had such a
+    mention: the confident mentions in the new texts, those that the tagger
+    predicted, and how many of these are correct in category and place.
+    The trained tagger stays in ``model_path``.
+    """
+    spark = answers.sparkSession
+    last = answers.agg(F.max(F.struct("responded_at", "run_id")).alias("last")).select("last.run_id").first().run_id
+    is_last = F.col("run_id").eqNullSafe(F.lit(last))
+    training = answers.where(~is_last)
+    sequence_tagger.train(training, model_path)
+
+    new = answers.groupBy("text").agg(F.min(is_last).alias("only_last")).where("only_last").select("text")
+    place = ["text", "category", "begin_offset", "end_offset"]
+    truth = sequence_tagger.mentions_of(answers.where(is_last)).where("confident").join(new, "text", "left_semi").drop("confident")
+    known = spark.read.parquet(f"{model_path}/confidence").where("confident > 0").select("category", "mention", F.lit(True).alias("known"))
+
+    def grouped(mentions: DataFrame):
+        return mentions.join(known, ["category", "mention"], "left").groupBy("category", F.coalesce("known", F.lit(False)).alias("seen"))
+
+    predicted = sequence_tagger.tag(new, model_path).join(truth.select(*place).distinct().withColumn("hit", F.lit(1)), place, "left")
+    counts = grouped(truth).agg(F.count("*").alias("mentions"))
+    found = grouped(predicted).agg(F.count("*").alias("predicted"), F.count("hit").alias("correct"))
+    zero = [F.coalesce(name, F.lit(0)).alias(name) for name in ("predicted", "correct")]
+    return counts.join(found, ["category", "seen"], "left").select("category", "seen", "mentions", *zero)
+
+
+def entity_tagger_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a tagger trained on recorded answers replaces the detector on names it never saw."""
+    answers = read_table(spark, tables_dir, "detector_output").where("length(text) > 0 AND entities IS NOT NULL AND error_code IS NULL")
+    answers = answers.select("run_id", "responded_at", "text", "entities")
+    return evaluate_on_new_texts(answers, f"{workspace.job_dir(spark, 'sequence_tagger')}/models/entities")
