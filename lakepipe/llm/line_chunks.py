@@ -26,8 +26,8 @@ from .. import workspace
 #: this is somewhat less than the 50 words of a passage that must not be missed.
 MIN_WORDS = 40
 LINE_WORDS = 8
-#: The place before white space that follows a sentence's last mark, maybe with quotes or brackets after the mark.
-SENTENCE_EDGE = r"(?=\s)(?<=[.!?…:;][\"'”’»)\]]{0,2})"
+#: A sentence's last mark, maybe with quotes or brackets after it, before white space.
+SENTENCE_END = r"([.!?…:;][\"'”’»)\]]{0,2})(?=\s)"
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -50,7 +50,8 @@ def chunks(text: Column) -> Column:
     """
 
     def is_long(line: Column) -> Column:
-        return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LINE_WORDS - 1
+        # Counting bytes gives the same number of blanks as counting characters, at once.
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) >= LINE_WORDS - 1
 
     def rolling(hashes: Column) -> Column:
         return F.transform(hashes, lambda h, i: F.shiftleft(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1).bitwiseXOR(h))
@@ -68,10 +69,17 @@ def chunks(text: Column) -> Column:
         return _let(ends, lambda e: F.flatten(F.transform(e, lambda end, k: pieces(lines, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), end))))
 
     def pieces(lines: Column, first: Column, last: Column) -> Column:
-        lone = F.get(lines, first)
-        text = F.concat(F.when(first > 0, "\n").otherwise(""), F.when(last > first, F.array_join(_part(lines, first, last + 1), "\n")).otherwise(lone))
-        parts = F.when(last > first, F.array(text)).otherwise(F.split(text, SENTENCE_EDGE, -1))
-        return F.transform(parts, lambda part: F.struct(part.alias("text"), ((last > first) & F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n"))).alias("several")))
+        # A line holds no line feed, so one can mark where its sentences end.
+        sentences = F.split(F.regexp_replace(F.get(lines, first), SENTENCE_END, "$1\n"), "\n", -1)
+        parts = F.when(last > first, F.array(F.array_join(_part(lines, first, last + 1), "\n"))).otherwise(sentences)
+        return F.transform(parts, piece(first, last > first))
+
+    def piece(first: Column, joint: Column) -> Callable[[Column, Column], Column]:
+        def of(part: Column, k: Column) -> Column:
+            several = joint & F.contains(F.ltrim(part, F.lit(WHITE)), F.lit("\n"))
+            return F.struct(F.when((k == 0) & (first > 0), F.concat(F.lit("\n"), part)).otherwise(part).alias("text"), several.alias("several"))
+
+        return of
 
     return _let(F.split(text, "\n", -1), cut)
 
@@ -109,7 +117,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     # Arrays are made before they are exploded, so that no row of theirs carries the text.  Without "outer", Spark
     # would first look whether an array is empty, and make it twice for that.
-    places = docs.select(*ids, F.transform(chunks(text), lambda c: F.struct(*_digests(_content(c)))).alias("digests"))
+    places = docs.select(*ids, F.transform(F.transform(chunks(text), _content), lambda c: F.struct(*_digests(c))).alias("digests"))
     places = places.select("id", "mark", F.posexplode_outer("digests").alias("k", "digest")).select("id", "mark", "k", "digest.*").join(repeated, ["h1", "h2"])
     is_keeper = F.col("id").eqNullSafe(F.col("keeper"))
     losses = places.groupBy(F.col("id").alias("in_id"), F.col("mark").alias("in_mark")).agg(
