@@ -16,7 +16,12 @@ RESPONSES_TABLE = "api_responses"
 
 
 def register_responses(spark: SparkSession, bodies: DataFrame, path: str) -> nested_schema.Node:
-    """Land the JSON objects among ``bodies`` (column ``body``) as JSON lines in ``path`` and register them with their nested types."""
+    """Land the JSON objects among ``bodies`` (column ``body``) as JSON lines in ``path`` and register them with their nested types.
+
+    Keys that differ only by case become one column, named as most values
+    are; the landed lines keep their keys, so values under another spelling
+    read back as null.  Without any object no table is registered.
+    """
     workspace.ship_package(spark)
     schema = nested_schema.schema_tree(nested_schema.path_kinds(bodies, "body"))
     # Line breaks can only stand between the parts of a JSON text, where a blank does as well.
