@@ -16,9 +16,8 @@ from ..functions.json import is_blank, is_json_object, parse_variants, variant_k
 from ..schemas import TRUSTED_SCHEMA
 
 
-def line_outcome(value: Column, schema: StructType = TRUSTED_SCHEMA, key: str = "sku") -> Column:
-    """The validation outcome of one landing line."""
-    v = parse_variants(value, schema)
+def line_outcome(value: Column, v: Column, schema: StructType = TRUSTED_SCHEMA, key: str = "sku") -> Column:
+    """The validation outcome of one landing line, ``v`` being its ``parse_variants``."""
     fits = None
     for f in schema.fields:
         ok = variant_kind_fits(v[f.name], f.dataType)
@@ -35,7 +34,10 @@ def line_outcome(value: Column, schema: StructType = TRUSTED_SCHEMA, key: str =
 
 def classify(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """``lines`` with an ``outcome`` column."""
-    return lines.withColumn("outcome", line_outcome(F.col(value_col)))
+    # Every field is looked at several times.  A generator's output is never
+    # replaced by its expression, so each line is parsed once.
+    parsed = lines.select("*", F.explode(F.array(parse_variants(F.col(value_col), TRUSTED_SCHEMA))).alias("_fields"))
+    return parsed.withColumn("outcome", line_outcome(F.col(value_col), F.col("_fields"))).drop("_fields")
 
 
 def outcome_counts(lines: DataFrame) -> DataFrame:
