@@ -5,16 +5,18 @@ mention is counted, and each text keeps its most frequent type with the
 share of mentions that type holds as its score.  The lexicon is written as
 Parquet and is the model.
 
-Tagging loads the lexicon once per Python worker into an Aho-Corasick
-automaton and scans each text in one pass, inside ``mapInPandas`` (Arrow
-batches, no per-row Python calls from the JVM).  Matches must start and end
+Tagging loads the lexicon once per Python worker into flat arrays and looks up
+each text's spans there, inside ``mapInPandas`` (Arrow batches, no per-row
+Python calls from the JVM).  Matches must start and end
 on word boundaries; overlapping matches keep the leftmost, then the longest.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +56,11 @@ def train_lexicon(detector: DataFrame, min_support: int = 1) -> DataFrame:
 # Largest lexicon loaded into every worker; a larger one needs a higher min_support.
 MAX_LEXICON_ENTRIES = 5_000_000
 
-_MODELS: dict[str, object] = {}
+_MODELS: dict[str, Lexicon] = {}
+
+#: A word, or any other character: what matches may start and end with.
+_WORD = re.compile(r"\w+|\W")
+_ENTRY, _GOES_ON = 1, 2
 
 
 def lexicon_size(path: str) -> int:
@@ -64,21 +70,84 @@ def lexicon_size(path: str) -> int:
     return sum(f.metadata.num_rows for f in ds.dataset(path, format="parquet").get_fragments())
 
 
-def _load(path: str):
-    """The automaton of the lexicon at ``path``, built once per worker process."""
-    model = _MODELS.get(path)
-    if model is None:
-        import ahocorasick
+class Lexicon:
+    """The lexicon at ``path`` in flat arrays, which take well under a hundred bytes an entry.
+
+    Its texts are found by their hash.  A span of a text is extended word by
+    word only while an entry may begin like it, and every hit is compared with
+    the entry's text.
+    """
+
+    def __init__(self, path: str) -> None:
         import pyarrow.dataset as ds
 
         table = ds.dataset(path, format="parquet").to_table(columns=["entity", "category", "score"])
-        model = ahocorasick.Automaton()
-        for entity, category, score in zip(*(table.column(c).to_pylist() for c in ("entity", "category", "score"))):
-            model.add_word(entity, (entity, category, float(score)))
-        if len(model) > 0:
-            model.make_automaton()
-        _MODELS[path] = model
-    return model
+        hashes = np.empty(len(table), np.int64)
+        self.mask = (1 << (8 * len(table)).bit_length()) - 1
+        #: By the last bits of a span's hash: whether it may be an entry, and whether an entry may go on behind it.
+        self.known = bytearray(self.mask + 1)
+        at = 0
+        for batch in table.select(["entity"]).to_batches(max_chunksize=1 << 14):
+            for at, text in enumerate(batch.column(0).to_pylist(), at):
+                hashes[at] = hash(text)
+                self.known[hash(text) & self.mask] |= _ENTRY
+                for word in _WORD.finditer(text):
+                    if word.end() < len(text):
+                        self.known[hash(text[: word.end()]) & self.mask] |= _GOES_ON
+            at += 1
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        entity = table["entity"].cast("large_string").combine_chunks()
+        _, starts, texts = entity.buffers()
+        self.starts, self.texts = np.frombuffer(starts or b"", np.int64)[entity.offset :], memoryview(texts or b"").cast("B")
+        category = table["category"].combine_chunks().dictionary_encode()
+        self.categories, self.category = category.dictionary.to_pylist(), category.indices.to_numpy()
+        self.score = table["score"].to_numpy()
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    @property
+    def nbytes(self) -> int:
+        return len(self.known) + sum(a.nbytes for a in (self.order, self.hashes, self.starts, self.texts, self.category, self.score))
+
+    def _entry(self, text: str) -> tuple[str, str, float] | None:
+        wanted = hash(text)
+        place = int(self.hashes.searchsorted(wanted))
+        while place < len(self.hashes) and self.hashes[place] == wanted:
+            row = self.order[place]
+            if self.texts[self.starts[row] : self.starts[row + 1]] == text.encode("utf-8", "replace"):
+                return text, self.categories[self.category[row]], float(self.score[row])
+            place += 1
+        return None
+
+    def iter(self, text: str) -> Iterator[tuple[int, tuple[str, str, float]]]:
+        """(last position, (entity, category, score)) of the longest entry at each word of ``text``, from left to right without overlaps."""
+        known, mask = self.known, self.mask
+        words, free = [m.span() for m in _WORD.finditer(text)], 0
+        for first, (begin, _) in enumerate(words):
+            if begin < free:
+                continue
+            ends = []
+            for at in range(first, len(words)):
+                end = words[at][1]
+                state = known[hash(text[begin:end]) & mask]
+                if state & _ENTRY:
+                    ends.append(end)
+                if not state & _GOES_ON:
+                    break
+            for end in reversed(ends):
+                if entry := self._entry(text[begin:end]):
+                    yield end - 1, entry
+                    free = end
+                    break
+
+
+def _load(path: str) -> Lexicon:
+    """The lexicon at ``path``, loaded once per worker process."""
+    if path not in _MODELS:
+        _MODELS[path] = Lexicon(path)
+    return _MODELS[path]
 
 
 def _is_word(ch: str) -> bool:

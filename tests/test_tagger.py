@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from lakepipe.operators import tagger
 from lakepipe.plans import models
 from lakepipe.sources.tables import read_table
@@ -53,3 +56,14 @@ def test_lexicon_size_is_checked(spark, scratch, monkeypatch):
         assert "min_support" in str(exc)
     else:
         raise AssertionError("an oversized lexicon was accepted")
+
+
+def test_a_large_lexicon_stays_small_in_memory(tmp_path):
+    """Made-up product names, all different, as a lexicon of 50,000 entries."""
+    entities = [f"Brand{n} Lamp {n * 7919 % 100_003}" for n in range(49_996)] + ["Gray", "Gray Wolf", '55"', "é_x"]
+    table = pa.table({"entity": entities, "category": ["OTHER"] * 50_000, "score": [0.5] * 50_000})
+    pq.write_table(table, tmp_path / "lexicon.parquet")
+    lexicon = tagger._load(str(tmp_path / "lexicon.parquet"))
+    assert len(lexicon) == 50_000 and lexicon.nbytes < 100 * len(lexicon)
+    text = f'Grayish Gray Wolf-55" é_x é_xy {entities[1234]} {entities[5]}0'
+    assert [(e["Text"], e["BeginOffset"]) for e in tagger.tag_text(lexicon, text)] == [(t, text.index(t, 8)) for t in ("Gray Wolf", '55"', "é_x", entities[1234])]
