@@ -6,6 +6,7 @@ narrow plan with no shuffle: the write is the only action.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ class EtlSpec:
 
 
 PRODUCTS_ETL = EtlSpec()
+#: Text that a task of the folder ETL reads, however many files hold it.
+TASK_BYTES = 128 << 20
 
 
 def extract(lines: DataFrame, spec: EtlSpec = PRODUCTS_ETL) -> DataFrame:
@@ -76,7 +79,9 @@ def run_folder_etl(spark: SparkSession, source: str, target: str, spec: EtlSpec
     Names of folders and files don't matter, and the source stays as it is.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
-    return run_etl(spark, lines, target, spec, database=None)
+    # Spark puts only a few dozen small files in a task, and each task writes a file for each partition value.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(workspace.size_of(spark, source) / TASK_BYTES))
+    return run_etl(spark, lines.coalesce(tasks), target, spec, database=None)
 
 
 def build_trusted(spark: SparkSession, tables_dir: str, name: str = "trusted") -> tuple[DataFrame, str]:
