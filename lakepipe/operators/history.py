@@ -124,27 +124,22 @@ def sale_report(current: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, candidates: DataFrame, run_id: int, later_runs: list[int] | None = None) -> DataFrame:
-    """Apply one run's candidates to the stored table keyed by sku.
+#: By this a sku's row replaces another, null lowest: the later update, then the later run.
+UPSERT_ORDER = ("activeUpdateDate", "started_at", "run_id")
 
-    A candidate replaces the stored row unless the stored ``activeUpdateDate``
-    is greater (null lowest), or equal and from one of ``later_runs``; new skus
-    are inserted; absent skus stay.  So runs may be applied in any order.
+
+def upserts(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates that replace their sku's row, or add it, when their runs are applied one after the other.
+
+    ``stored`` has one row per sku, ``candidates`` one per sku and run.  A
+    candidate is left out if the row at its turn is greater by ``UPSERT_ORDER``;
+    stored rows may come from later runs, so runs may be applied in any order.
     """
-    cols = TRUSTED_COLUMNS
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.col("run_id").alias("s_run_id"))
-    c = candidates.select(*[F.col(x).alias(f"c_{x}") for x in cols])
-    j = s.join(c, s["s_sku"] == c["c_sku"], "full_outer")
-    stored_newer = F.col("s_activeUpdateDate").isNotNull() & (
-        F.col("c_activeUpdateDate").isNull() | (F.col("s_activeUpdateDate") > F.col("c_activeUpdateDate"))
-    )
-    same_date = F.col("s_activeUpdateDate").eqNullSafe(F.col("c_activeUpdateDate"))
-    stored_newer = stored_newer | (same_date & F.col("s_run_id").isin(later_runs or []))
-    take = F.col("c_sku").isNotNull() & (F.col("s_sku").isNull() | ~stored_newer)
-    return j.select(
-        *[F.when(take, F.col(f"c_{x}")).otherwise(F.col(f"s_{x}")).alias(x) for x in cols],
-        F.when(take, F.lit(run_id)).otherwise(F.col("s_run_id")).cast("bigint").alias("run_id"),
-    )
+    turn = Window.partitionBy("sku").orderBy("is_new", "started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(candidates.withColumn("is_new", F.lit(True)))
+    place = F.struct(*UPSERT_ORDER)
+    rows = rows.withColumn("replaces", F.coalesce(place > F.max(place).over(turn), F.lit(True)))
+    return rows.where("is_new AND replaces").drop("is_new", "replaces")
 
 
 def sale_claims(obs: DataFrame, days: int = 30) -> DataFrame:

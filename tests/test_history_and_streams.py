@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from lakepipe.operators import history
+from lakepipe.plans import history as plans
 from lakepipe.plans.history import apply_runs
 from lakepipe.schemas import TRUSTED_SCHEMA
 from lakepipe.sources.landing import typed_json_scan
@@ -67,6 +69,16 @@ def test_upsert_resumes_and_reapplies_nothing(spark, scratch):
     assert by_sku[1][-1] == 30 and by_sku[2][-1] == 30
 
 
+def test_runs_are_applied_together_and_the_table_after_each_stays(spark, scratch, monkeypatch):
+    rows, runs = _records(spark)
+    together = sorted(map(tuple, apply_runs(spark, rows, runs, f"{scratch}/together").collect()))
+    assert len(list(Path(scratch, "together").glob("version=*"))) == 1
+    after = {run: {(r.sku, r.run_id, r.regularPrice) for r in plans.table_after(spark, runs, f"{scratch}/together", run).collect()} for run, _ in RUNS}
+    assert after == {10: {(1, 10, 6.0), (2, 10, 1.0)}, 20: {(1, 20, 6.0), (2, 10, 1.0)}, 30: {(1, 30, 7.0), (2, 30, 1.0)}}
+    monkeypatch.setattr(plans, "RUNS_AT_ONCE", 1)
+    assert sorted(map(tuple, apply_runs(spark, rows, runs, f"{scratch}/single").collect())) == together
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     src = f"{scratch}/lines"
     schema = "line_id long, run_id long, file_path string, line_no int, written_at timestamp_ntz, value string"
