@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
@@ -99,6 +100,8 @@ def test_order_refresh_replaces_tables_as_a_whole(spark, scratch):
     rows = order_feed.order_lines(refresh(1, json.dumps({"orders": first[:1]}), json.dumps({"orders": first[1:]}), end)).collect()
     assert sorted((r.o_orderkey, r.o_orderstatus, r.l_quantity) for r in rows if r.o_orderkey == 1 and r.l_quantity) == [(1, "007", 0.1)]
     assert sorted((r.o_orderkey, str(r.o_orderstatus), r.l_partkey or 0) for r in rows) == [(1, "007", 1), (1, "007", 1), (2, "None", 0)]
+    landed = [file.name for file in Path(scratch, "1/landing/orders").glob("part-*")]
+    assert landed and all(name.endswith(".gz") for name in landed)
     with pytest.raises(RefreshError, match="page 2"):
         refresh(2, json.dumps({"orders": first}), "{", end)
     assert spark.table("retail_trusted.orders").count() == 2
