@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,9 +32,9 @@ def equality_filter(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def key_text_projection(df: DataFrame, key: str = "sku", text: str = "name") -> DataFrame:
-    """The key and text columns, resolved as column names, never as literals."""
-    return df.select(F.col(key), F.col(text))
+def key_text_projection(df: DataFrame, key: str = "sku", text: str = "name", keep: Sequence[str] = ()) -> DataFrame:
+    """The key and text columns behind the ``keep`` ones, resolved as column names, never as literals."""
+    return df.select(*map(F.col, keep), F.col(key), F.col(text))
 
 
 def stringify_columns(df: DataFrame) -> DataFrame:

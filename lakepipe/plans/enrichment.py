@@ -8,6 +8,8 @@ shuffle and no Python worker is involved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def publish_analytics(spark: SparkSession, records: DataFrame, table_root: str,
     return path, columns
 
 
-def enrich_trusted(rows: DataFrame, rules: list[ent.EntityRule]) -> DataFrame:
-    """Analytics records of trusted rows: sku as text, name, confident rule entities."""
-    keyed = stringify_columns(key_text_projection(rows, "sku", "name"))
+def enrich_trusted(rows: DataFrame, rules: list[ent.EntityRule], keep: Sequence[str] = ()) -> DataFrame:
+    """Analytics records of trusted rows: sku as text, name, confident rule entities; before them the ``keep`` columns as text."""
+    keyed = stringify_columns(key_text_projection(rows, "sku", "name", keep))
     return ent.enrich(keyed, rules, "name")
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from lakepipe.operators.entities import EntityRule
+from lakepipe.plans import backfill
 from lakepipe.plans.backfill import STEPS, TABLE, VIEW, Backfill
 
 RUNS = "run_id long, base_url string, data_key string, page_size int, first_page int, started_at timestamp_ntz"
@@ -64,3 +65,24 @@ def test_stopped_backfill_goes_on_from_the_journal(spark, scratch, feed, monkeyp
     found = Backfill(spark, f"{scratch}/stopped", *feed).load()
     assert {(r.run_id, r.step): (r.status, r.rows) for r in found.collect()} == journal
     assert tables(spark) == expected
+
+
+def test_more_runs_take_no_more_jobs(spark, scratch, monkeypatch):
+    """Made-up runs with one record each, but for the first, which has none."""
+    start = datetime(2026, 1, 1)
+
+    def jobs_and_journal(name: str, count: int) -> tuple[int, list]:
+        runs = [(n, "feed.example", "products", None, None, start + timedelta(days=n)) for n in range(count)]
+        pages = [(10 * n, n, 1, 1, start, 200, json.dumps({"products": [{"sku": n}] if n else []})) for n in range(count)]
+        pages += [(10 * n + 1, n, 2, 1, start, 200, '{"products": []}') for n in range(count)]
+        spark.sparkContext.setJobGroup(name, name)
+        load = Backfill(spark, f"{scratch}/{name}", spark.createDataFrame(runs, RUNS), spark.createDataFrame(pages, PAGES), [])
+        journal = load.load().collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), sorted(map(tuple, journal))
+
+    few, _ = jobs_and_journal("few", 2)
+    many, journal = jobs_and_journal("many", 12)
+    assert many <= few + 5
+    assert {(run, rows) for run, step, _, rows in journal if step == "enrich"} == {(n, min(n, 1)) for n in range(12)}
+    monkeypatch.setattr(backfill, "RUNS_AT_ONCE", 5)
+    assert jobs_and_journal("parts", 12)[1] == journal
