@@ -14,6 +14,7 @@ The model is a folder with two tables, ``weights`` and ``confidence``.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from zlib import crc32
@@ -31,6 +32,8 @@ TOKEN = re.compile(r"\w+|[^\w\s]")
 OUTSIDE, BEGIN, INSIDE, START = range(4)
 #: Features share this many rows of weights, so a category's model has a fixed size; the label before has its own rows.
 SLOTS = 1 << 16
+#: Features of a token.
+FEATURES = 10
 TEXTS_A_SHARD = 2_000
 PASSES = 5
 #: A text's own share of confident mentions weighs as much as its category's once it has been seen this often.
@@ -59,22 +62,21 @@ def best_labels(weights: np.ndarray, features: np.ndarray) -> list[int]:
     """The sequence of labels with the highest score; ``INSIDE`` only follows ``BEGIN`` or ``INSIDE``."""
     if not len(features):
         return []
-    follows = weights[SLOTS:].tolist()
-    before, back = {START: 0.0}, []
-    for scores in weights[features].sum(axis=1).tolist():
-        here, origin = {}, {}
-        for label in (OUTSIDE, BEGIN, INSIDE):
-            options = [(score + follows[last][label], last) for last, score in before.items() if label != INSIDE or last in (BEGIN, INSIDE)]
-            if options:
-                best, origin[label] = max(options)
-                here[label] = best + scores[label]
-        before = here
-        back.append(origin)
-    label = max(before, key=before.get)
-    labels = []
+    (oo, ob, _), (bo, bb, bi), (io, ib, ii), (so, sb, _) = weights[SLOTS:].tolist()
+    first, *rest = weights[features].sum(axis=1).tolist()
+    # The best scores of sequences that end outside, at the beginning of or inside a mention.
+    outside, begin, inside = so + first[OUTSIDE], sb + first[BEGIN], -math.inf
+    back = []
+    for score in rest:
+        to_outside, from_o = max((outside + oo, OUTSIDE), (begin + bo, BEGIN), (inside + io, INSIDE))
+        to_begin, from_b = max((outside + ob, OUTSIDE), (begin + bb, BEGIN), (inside + ib, INSIDE))
+        to_inside, from_i = max((begin + bi, BEGIN), (inside + ii, INSIDE))
+        outside, begin, inside = to_outside + score[OUTSIDE], to_begin + score[BEGIN], to_inside + score[INSIDE]
+        back.append((from_o, from_b, from_i))
+    ends = (outside, begin, inside)
+    labels = [ends.index(max(ends))]
     for origin in reversed(back):
-        labels.append(label)
-        label = origin[label]
+        labels.append(origin[labels[-1]])
     return labels[::-1]
 
 
@@ -120,18 +122,34 @@ class _Learner:
         return self.weights - self.late / self.seen
 
 
+def _examples(of_text: DataFrame, categories: list[str]) -> DataFrame:
+    """Each text's features, and its right labels for each of ``categories``; texts without tokens are left out."""
+
+    def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, mentions in zip(batch["text"], batch["mentions"]):
+                places, features = tokens_of(text)
+                if places:
+                    spans = {category: [] for category in categories}
+                    for m in mentions:
+                        spans[m["category"]].append((m["begin_offset"], m["end_offset"]))
+                    rows.append((text, features.astype(np.uint16).tobytes(), [bytes(_labels(places, found)) for found in spans.values()]))
+            yield pd.DataFrame(rows, columns=["text", "features", "labels"])
+
+    return of_text.mapInPandas(prepare, "text string, features binary, labels array<binary>")
+
+
 def _pass(examples: DataFrame, model: dict[str, np.ndarray], shards: int) -> DataFrame:
     """Train on each shard from ``model`` on; the mean weights of all shards as (category, slot, outside, begin, inside)."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         learners = {category: _Learner(weights) for category, weights in model.items()}
         for batch in batches:
-            for text, mentions in zip(batch["text"], batch["mentions"]):
-                places, features = tokens_of(text)
-                for category, learner in learners.items():
-                    spans = [(m["begin_offset"], m["end_offset"]) for m in mentions if m["category"] == category]
-                    if places:
-                        learner.learn(features, _labels(places, spans))
+            for slots, labels in zip(batch["features"], batch["labels"]):
+                features = np.frombuffer(slots, np.uint16).reshape(-1, FEATURES)
+                for category, right in zip(model, labels):
+                    learners[category].learn(features, list(right))
         for category, learner in learners.items():
             weights = learner.average()
             used = np.flatnonzero(weights.any(axis=1))
@@ -172,8 +190,8 @@ def train(answers: DataFrame, path: str) -> None:
         mentions.groupBy("category", "mention").agg(F.count("*").alias("mentions"), F.count_if("confident").alias("confident")).write.parquet(f"{path}/confidence")
         categories = [row.category for row in mentions.select("category").distinct().orderBy("category").collect()]
         of_text = mentions.groupBy("text").agg(F.collect_list(F.struct("category", "begin_offset", "end_offset")).alias("mentions"))
-        with workspace.temporary_copy(spark, of_text, "examples") as examples:
-            shards = examples.count() // TEXTS_A_SHARD + 1
+        with workspace.temporary_copy(spark, _examples(of_text, categories), "examples") as examples:
+            shards = mentions.select("text").distinct().count() // TEXTS_A_SHARD + 1
             model = {category: np.zeros((SLOTS + 4, 3)) for category in categories}
             for _ in range(PASSES - 1):
                 model = _model(_pass(examples, model, shards), categories)

@@ -42,6 +42,13 @@ def test_best_labels_equal_all_sequences():
     assert st.best_labels(weights, st.tokens_of("")[1]) == []
 
 
+def test_examples_hold_features_and_labels_for_all_passes(spark):
+    examples = spark.createDataFrame([("Acme - Lamp", [("ORG", 0, 4)]), ("", [])], "text string, mentions array<struct<category string, begin_offset int, end_offset int>>")
+    row = st._examples(examples, ["ORG", "ITEM"]).collect()
+    assert [[list(labels) for labels in r.labels] for r in row] == [[[st.BEGIN, 0, 0], [0, 0, 0]]]
+    assert (np.frombuffer(row[0].features, np.uint16).reshape(-1, st.FEATURES) == st.tokens_of("Acme - Lamp")[1]).all()
+
+
 def test_finds_mentions_it_never_saw(spark, scratch):
     items = ["Desk Lamp", "Travel Mug", "Wall Clock", "Phone Case (Model A-1)", "USB-C Hub"]
     old = [_answer(1, brand, item, colour) for brand in ("Acme", "Borealis", "Cobalt") for item in items for colour in ("Red", "Blue")]
