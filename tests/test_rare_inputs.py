@@ -72,6 +72,15 @@ def test_numbers_with_a_fraction_are_double(spark):
     assert sum(name.lower() == "sku" for name, _ in distinct_names(columns)) == 1
 
 
+def test_odd_lines_and_numbers_beyond_bigint_in_a_schema(spark):
+    """Made-up lines: large integers stay integers, and lines that are not one object with unique keys add nothing."""
+    big = "12345678901234567890"
+    lines = [f'{{"id": {big}, "far": {big}.5, "wide": {"1" * 45}, "power": 1e30, "edge": 9223372036854775807, "none": null}}', '{"far": 1, "edge": -9223372036854775809, "none": null}']
+    lines += [None, "", " ", "7", "null", '[{"in_list": 1}]', '{"twice": 1, "twice": 2}', '{"deep": {"a": 1, "a": 2}}', '{"cut": 1, "b":', '{"nan": NaN}', "{}", '{"": true, "id": 2} rest']
+    columns = infer_json_columns(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert columns == [("", "boolean"), ("far", "double"), ("id", "bigint"), ("edge", "bigint"), ("none", "string"), ("wide", "bigint"), ("power", "double")]
+
+
 def test_offsets_of_very_many_matches(spark):
     rule = EntityRule(1, None, "C", "a+", 0.9)
     text = "é𝒳 aa b " * 5000

@@ -1,8 +1,8 @@
-"""Landing lines are parsed once to be judged."""
+"""Landing lines are parsed no more often than it takes to judge them."""
 
 from __future__ import annotations
 
-from lakepipe.operators import validation
+from lakepipe.operators import schema_inference, validation
 
 
 def test_validation_parses_each_line_once(spark):
@@ -12,3 +12,12 @@ def test_validation_parses_each_line_once(spark):
     assert classified.columns == ["line_id", "value", "outcome"]
     plan = classified._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_schema_inference_parses_lines_not_values(spark):
+    lines = spark.createDataFrame([('{"a": 1, "b": 2.5}',)], "value string")
+    plan = schema_inference._top_level(lines, "value")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    # What stands above the generator runs for every value: there only numbers beyond BIGINT need the line again.
+    above = plan[:plan.index("Generate")]
+    assert above.count("from_json") == 1 and 0 < above.index("isnotnull(try_variant_get") < above.index("from_json")
