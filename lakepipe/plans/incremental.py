incremental_lake_refresh finds landed runs without reading their lines

Symptom: incremental_lake_refresh read 12.9 million rows to load runs into a lake of 1.1 million landing lines.
Evidence: the list of new runs was not kept, so eight jobs each read the whole landing zone again, only to learn which runs it holds.
Fix: landed runs come from the list of landing's files, and the new runs are written once for all later steps.
Effect: at 1 GB of input CPU 700 -> 715 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 26.81 -> 1.31 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2471 -> 2427 s, shuffle 11.54 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 160.89 -> 7.84 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 780 -> 696 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 26.81 -> 1.31 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -49,10 +49,11 @@ def _land(lines: DataFrame, path: str) -> None:
 
 
 def _landed_runs(spark: SparkSession, path: str) -> DataFrame:
-    folders = spark.read.schema("value string, run_id string").text(path) if workspace.exists(spark, path) else None
-    if folders is None:
+    """The runs that landing holds, by the list of its files; no line is read."""
+    files = spark.read.format("binaryFile").load(path) if workspace.exists(spark, path) else None
+    if files is None or "run_id" not in files.columns:
         return spark.createDataFrame([], "run_id long")
-    return folders.select(F.col("run_id").cast("long").alias("run_id")).distinct()
+    return files.where("length > 0").select(F.col("run_id").cast("long").alias("run_id")).distinct()
 
 
 def _register(spark: SparkSession, landing_path: str) -> None:
@@ -76,7 +77,8 @@ def load_new_runs(spark: SparkSession, runs: DataFrame, pages: DataFrame, landin
     A run without an empty page, or with a faulty page before it, is reported
     with that page and adds nothing; the next refresh tries it again.
     """
-    new = join_small(runs, _landed_runs(spark, landing_path), "run_id", "left_anti", bound=runs)
+    # All steps below read the new runs, so they are compared with landing once.
+    new = workspace.materialize(spark, join_small(runs, _landed_runs(spark, landing_path), "run_id", "left_anti", bound=runs), "unloaded_runs")
     new_pages = join_small(pages, new.select("run_id"), "run_id", "left_semi", bound=runs)
     counted = workspace.materialize(spark, api.page_counts(new_pages, new), "new_pages")
     outcomes = workspace.materialize(spark, api.run_outcomes(counted, new), "new_runs")

@@ -56,6 +56,22 @@ def test_a_new_run_rewrites_only_its_buckets_and_only_once(spark, lake):
     assert sorted(os.listdir(path))[-3:] == ["run_id=1", "run_id=2", "run_id=3"]
 
 
+def test_landed_runs_are_listed_once_and_without_reading_lines(spark, lake, scratch, monkeypatch):
+    runs, pages, path = lake
+    os.makedirs(f"{path}/run_id=8")
+    open(f"{path}/run_id=8/part-0.txt", "w").close()
+    landed = incremental._landed_runs(spark, path)
+    assert {r.run_id for r in landed.collect()} == {1, 2}
+    assert "FileScan text" not in landed._jdf.queryExecution().toString()
+    os.makedirs(f"{scratch}/empty")
+    assert incremental._landed_runs(spark, f"{scratch}/empty").collect() == incremental._landed_runs(spark, f"{scratch}/none").collect() == []
+    used, counts = [], incremental.api.page_counts
+    monkeypatch.setattr(incremental.api, "page_counts", lambda pages, new: used.append(new) or counts(pages, new))
+    incremental.load_new_runs(spark, runs, pages, path)
+    # The steps that follow read the list of new runs, not landing.
+    assert used and not any(path in file for new in used for file in new.inputFiles())
+
+
 def test_a_refresh_stopped_before_landing_is_done_again(spark, lake, monkeypatch):
     runs, pages, path = lake
     land = incremental._land
