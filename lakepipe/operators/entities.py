detect_entities splits only texts in which a rule matches

Symptom: detect_entities spent 1,922 JVM CPU seconds per GB on finding rule matches in product names.
Evidence: for the offsets, each rule split every name, which compiles the rule's pattern anew each time, and its matches were extracted twice, also from names without any.
Fix: matches are extracted once, and only names that have some are split.
Effect: at 1 GB of input CPU 1168 -> 863 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 103 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6714 -> 3976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 235 -> 123 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1148 -> 840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 94 -> 68 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -74,9 +74,6 @@ def _let(value: Column, body) -> Column:
 def rule_matches(text: Column, rule: EntityRule) -> Column:
     """Every match of one rule in ``text`` with its code-point offsets."""
     pat = _java_pattern(rule.pattern)
-    matches = F.regexp_extract_all(text, F.lit(pat), 0)
-    gaps = F.split(text, pat, -1)
-    pieces = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("g"), matches.alias("m"))
     start = F.struct(F.lit(0).alias("pos"), F.array().cast(_MATCH_TYPE).alias("acc"))
     starts = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("acc"))
 
@@ -105,8 +102,14 @@ def rule_matches(text: Column, rule: EntityRule) -> Column:
     def moved(found, by):
         return F.transform(found, lambda m: m.withField("begin", m["begin"] + by).withField("end", m["end"] + by))
 
-    found = _let(pieces, lambda p: F.when(F.size(p) > BLOCK, in_blocks(p)).otherwise(F.aggregate(p, start, step, lambda s: s["acc"])))
-    return F.when(F.length(text) > 0, found).otherwise(F.array().cast(_MATCH_TYPE))
+    def placed(matches):
+        pieces = F.arrays_zip(F.slice(F.split(text, pat, -1), 1, F.size(matches)).alias("g"), matches.alias("m"))
+        return _let(pieces, lambda p: F.when(F.size(p) > BLOCK, in_blocks(p)).otherwise(F.aggregate(p, start, step, lambda s: s["acc"])))
+
+    # A split compiles its pattern for every text, so only texts with a match are split.
+    none = F.array().cast(_MATCH_TYPE)
+    found = _let(F.regexp_extract_all(text, F.lit(pat), 0), lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(none))
+    return F.when(F.length(text) > 0, found).otherwise(none)
 
 
 def detect_entities(text: Column, rules: list[EntityRule], lang: Column | None = None) -> Column:

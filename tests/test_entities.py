@@ -77,6 +77,17 @@ def test_analytics_json_round_trip(spark, scratch):
     assert back[1]["entities"] == [] and back[1]["name"] is None
 
 
+def test_texts_without_a_match_are_scanned_once(spark):
+    rules = [ent.EntityRule(1, None, "COLOUR", r"(?i)\bred\b", 0.9), ent.EntityRule(2, None, "SIZE", "[0-9]+ ft", 0.4)]
+    texts = [None, "", " ", "redder", "Red", "é𝒳 red, RED 12 ft", "Red"]
+    frame = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "id long, t string")
+    found = frame.select("id", ent.detect_entities(F.col("t"), rules).alias("found"))
+    rows = [[(m.rule_id, m.begin, m.end, m.text) for m in r.found] for r in found.orderBy("id").collect()]
+    assert rows == [[], [], [], [], [(1, 0, 3, "Red")], [(1, 3, 6, "red"), (1, 8, 11, "RED"), (2, 12, 17, "12 ft")], [(1, 0, 3, "Red")]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == len(rules)
+
+
 def test_inference_rules(spark):
     lines = spark.createDataFrame(
         [('{"a": 1, "b": 1, "c": true, "d": null, "e": []}',), ('{"a": 1.5, "b": "x", "c": false, "e": []}',),
